@@ -473,7 +473,7 @@ def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def write_fact_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """The fact replaced on storage, one partition per date_key, read back."""
     path = run_folder(spark, "gold") + "/fact_sales"
-    writers.replace_partitioned(_fact(spark, folder), path, "date_key")
+    writers.replace_partitioned(_fact(spark, folder), path, "date_key", sort_within=["customer_id"])
     return spark.read.schema(FACT_SALES).parquet(path).select(*FACT_COLUMNS)
 
 
@@ -488,7 +488,7 @@ def zorder_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_fact_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rewritten unpartitioned in date order, read back."""
     path = run_folder(spark, "gold") + "/fact_sales_by_date"
-    layout.rewrite_clustered(spark, _fact(spark, folder), path, "date_key")
+    layout.rewrite_clustered(spark, _fact(spark, folder), path, "date_key", tiebreak=["transaction_id"])
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 

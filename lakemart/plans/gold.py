@@ -36,7 +36,8 @@ def build_gold(spark: SparkSession, silver_orders: DataFrame, customer_history:
 
     * dimensions are replaced whole;
     * the fact is replaced partitioned by ``date_key`` and, inside each
-      partition, sorted by ``customer_id`` so customer filters skip row groups;
+      partition, sorted by ``customer_id`` so customer filters skip row groups
+      (rebalanced on the date, so AQE splits a hot date over several tasks);
     * KPIs are computed from the stored fact and written range-clustered by
       ``date_key``;
     * ``monthly_revenue``, ``customer_segments`` and ``product_performance``
@@ -48,7 +49,7 @@ def build_gold(spark: SparkSession, silver_orders: DataFrame, customer_history:
     gold = gold_path.rstrip("/")
     counts: dict = {}
     fact = model.fact_sales(silver_orders)
-    laid_out = fact.repartition("date_key").sortWithinPartitions("date_key", "customer_id")
+    laid_out = fact.hint("rebalance", "date_key").sortWithinPartitions("date_key", "customer_id")
     _write(laid_out, f"{gold}/fact_sales", "fact_sales", counts, partition_by="date_key")
     stored_fact = read_gold(spark, gold, "fact_sales")
     _write(model.dim_date(stored_fact), f"{gold}/dim_date", "dim_date", counts)

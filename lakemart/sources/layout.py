@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 ROWS_PER_FILE = 1_000_000
 
 
-def cluster_by(df: DataFrame, column: str, files: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def cluster_by(df: DataFrame, column: str, files: int | None = None, tiebreak: list[str] | None = None) -> DataFrame:
     """Rows range-partitioned on ``column`` and sorted within each partition.
 
     Every output file then covers a contiguous, non-overlapping range (files
-    may share a boundary value) and nulls sit together in the first file.
-    Range bounds come from Spark's distributed sample, not from the driver.
+    may share a boundary value) and nulls sit together at the start. Range
+    bounds come from Spark's distributed sample, not from the driver. The
+    ``tiebreak`` columns (for example the key) extend the range key so one
+    very frequent value can still be cut over several files. Without
+    ``files`` the shuffle partition count applies and AQE merges small ranges.
     """
-    if files is None:
-        files = max(1, math.ceil(df.count() / rows_per_file))
-    return df.repartitionByRange(files, F.col(column).asc_nulls_first()).sortWithinPartitions(
-        F.col(column).asc_nulls_first())
+    keys = [F.col(column).asc_nulls_first()] + [F.col(c) for c in (tiebreak or [])]
+    ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def rewrite_clustered(spark: SparkSession, df: DataFrame, path: str, column: str,
-                      files: int | None = None) -> None:
+                      files: int | None = None, tiebreak: list[str] | None = None) -> None:
     """Write ``df`` unpartitioned to ``path`` laid out by ``cluster_by``."""
-    cluster_by(df, column, files).write.mode("overwrite").parquet(path)
+    cluster_by(df, column, files, tiebreak).write.mode("overwrite").parquet(path)
 
 
 def _prefix_code(c: Column, skip: int, width: int = 6) -> Column:
