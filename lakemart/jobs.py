@@ -302,6 +302,18 @@ def kpi_daily_per_order(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.kpi_daily_per_order(_silver(spark, folder), *PER_ORDER_RANGE)
 
 
+def kpi_daily_booked(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPIs as the warehouse computes them from the loaded fact (revenues booked to
+    cents per line), to reconcile warehouse dashboards with the lake's exact figures."""
+    return metrics.kpi_daily(metrics.booked_fact(_fact(spark, folder)), AS_OF)
+
+
+def extract_kpi_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPIs per order from the order extract with its stored revenue figures, over the
+    whole extract, newest day first (the extract's own view of daily sales)."""
+    return metrics.kpi_daily_from_orders(extract.conform_orders(_extract(spark, folder)))
+
+
 def kpi_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """Stored daily KPIs of January 2024, newest first."""
     path = run_folder(spark, "gold") + "/kpi_daily_summary"

@@ -251,3 +251,13 @@ SELECT f.transaction_id, CAST(f.date_key AS VARCHAR) AS date_key, f.customer_id,
        CAST(f.discount AS VARCHAR) AS discount, CAST(e.gross_revenue AS VARCHAR) AS gross_revenue,
        CAST(e.net_revenue AS VARCHAR) AS net_revenue, CAST(e.profit AS VARCHAR) AS profit
 FROM {FACT} f JOIN ({ORDER_ECONOMICS}) e USING (transaction_id)"""
+
+KPI_DAILY_BOOKED = f"""
+WITH f AS (SELECT transaction_id, date_key, customer_id, CAST(round(net_revenue, 2) AS DECIMAL(14,2)) AS net_revenue,
+                  CAST(round(gross_revenue, 2) AS DECIMAL(14,2)) AS gross_revenue FROM {FACT})
+SELECT date_key, count(DISTINCT transaction_id) AS total_transactions,
+       count(DISTINCT customer_id) AS unique_customers, round(sum(net_revenue), 2) AS total_revenue,
+       {cents_avg('sum(net_revenue)', 'count(net_revenue)')} AS avg_order_value,
+       round(sum(gross_revenue - net_revenue), 2) AS total_discounts,
+       TIMESTAMPTZ '2025-07-02 06:00:00+00' AS _computed_at
+FROM f GROUP BY date_key"""

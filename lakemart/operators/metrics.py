@@ -38,6 +38,33 @@ def kpi_daily(fact: DataFrame, as_of) -> DataFrame:
     )
 
 
+def booked_fact(fact: DataFrame) -> DataFrame:
+    """The fact as the warehouse stores it: net and gross revenue in DECIMAL(14,2), each
+    line rounded half away from zero to cents on load."""
+    return fact.withColumns({"net_revenue": money.booked("net_revenue"),
+                             "gross_revenue": money.booked("gross_revenue")})
+
+
+def kpi_daily_from_orders(orders: DataFrame, start=None, end=None) -> DataFrame:
+    """Daily KPIs per order from order rows that carry stored revenue figures
+    (transaction_id = order id, date_key, customer_id, net_revenue, gross_revenue),
+    within optional inclusive dates, newest day first. Orders without a date are left out.
+    """
+    rows = _bounded(orders.where(F.col("date_key").isNotNull()), "date_key", start, end)
+    daily = rows.groupBy("date_key").agg(
+        F.count_distinct("transaction_id").alias("total_transactions"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.sum("net_revenue").alias("__net"),
+        F.sum(F.col("gross_revenue") - F.col("net_revenue")).alias("__disc"))
+    return daily.select(
+        "date_key", "total_transactions", "unique_customers",
+        money.to_cents("__net").alias("total_revenue"),
+        F.coalesce(money.cents_quotient("__net", "total_transactions", when_zero=0),
+                   F.lit(0).cast(money.CENTS_TYPE)).alias("avg_order_value"),
+        money.to_cents("__disc").alias("total_discounts"),
+    ).orderBy(F.col("date_key").desc())
+
+
 def _bounded(df: DataFrame, column: str, start, end) -> DataFrame:
     """Inclusive optional bounds; None or empty text means no bound; null never matches."""
     if start not in (None, ""):

@@ -42,3 +42,15 @@ n AS (SELECT *, CAST(round(computed_gross * (1 - d), 2) AS DECIMAL(14,2)) AS com
 SELECT order_id, stored_gross, computed_gross, stored_net, computed_net,
        CAST(stored_net - computed_net AS DECIMAL(14,2)) AS net_difference
 FROM n WHERE stored_gross IS DISTINCT FROM computed_gross OR stored_net IS DISTINCT FROM computed_net"""
+
+EXTRACT_KPI_DAILY = f"""
+WITH o AS ({CONFORM_ORDERS})
+SELECT date_key, count(DISTINCT transaction_id) AS total_transactions, count(DISTINCT customer_id) AS unique_customers,
+       round(sum(net_revenue), 2) AS total_revenue,
+       coalesce(CASE WHEN count(DISTINCT transaction_id) > 0 THEN
+         CAST(sign(CAST(sum(net_revenue) * 1000000 AS HUGEINT)) * ((2 * abs(CAST(sum(net_revenue) * 1000000 AS HUGEINT))
+           + CAST(count(DISTINCT transaction_id) AS HUGEINT) * 10000)
+           // (2 * CAST(count(DISTINCT transaction_id) AS HUGEINT) * 10000)) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2))
+       END, 0) AS avg_order_value,
+       round(sum(gross_revenue - net_revenue), 2) AS total_discounts
+FROM o WHERE date_key IS NOT NULL GROUP BY date_key ORDER BY date_key DESC"""

@@ -65,6 +65,8 @@ CASES = {
     "order_extract_rejects": (jobs.order_extract_rejects, extract_sql.ORDER_EXTRACT_REJECTS, False),
     "conform_orders": (jobs.conform_orders, extract_sql.CONFORM_ORDERS, False),
     "revenue_reconciliation": (jobs.revenue_reconciliation, extract_sql.REVENUE_RECONCILIATION, False),
+    "kpi_daily_booked": (jobs.kpi_daily_booked, gold_sql.KPI_DAILY_BOOKED, False),
+    "extract_kpi_daily": (jobs.extract_kpi_daily, extract_sql.EXTRACT_KPI_DAILY, True),
 }
 
 SLOW = {"build_gold", "write_fact_partitioned", "zorder_fact_layout"}
