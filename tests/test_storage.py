@@ -123,7 +123,7 @@ def test_stamp_audit_columns_names_the_source_file(spark):
     raw = spark.read.parquet(f"{folder}/order_feed.parquet").drop("_ingestion_timestamp", "_source_file", "_batch_id")
     out = readers.stamp_audit_columns(raw, datetime(2025, 1, 1), "42")
     files = {r[0] for r in out.select("_source_file").distinct().collect()}
-    assert len(files) == 1 and files.pop().endswith("order_feed.parquet")
+    assert files == {f"{folder}/order_feed.parquet"}
     assert out.select("_batch_id", "_ingestion_timestamp").distinct().collect()[0] == ("42", datetime(2025, 1, 1))
 
 
