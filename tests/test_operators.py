@@ -104,6 +104,7 @@ def _customers(spark, rows):
 
 
 def _c(cid, name, seg, ts, batch="b"):
+    # a customer record made up for the test
     return (cid, name, seg, "East", "Ashcombe", "Varrow", "Veldmark", ts, "/f", batch)
 
 
