@@ -369,9 +369,8 @@ def weekday_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Booked profit and margin per product category and sub-category."""
-    silver = _silver(spark, folder)
-    return metrics.category_profit(model.order_economics(silver), model.fact_sales(silver),
-                                   _dim_product(spark, folder))
+    lines = model.order_economics(_silver(spark, folder), keep=["product_id"])
+    return metrics.category_profit(lines, _dim_product(spark, folder))
 
 
 def customer_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -506,8 +505,7 @@ def cluster_fact_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_order_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Sales with booked economics exported as CSV with a header, read back as text."""
-    silver = _silver(spark, folder)
-    rows = model.sales_with_economics(model.fact_sales(silver), model.order_economics(silver))
+    rows = model.sales_with_economics(_silver(spark, folder))
     path = run_folder(spark, "export") + "/sales_csv"
     writers.write_csv(rows, path, rows.columns)
     return spark.read.option("header", True).csv(path)

@@ -202,9 +202,12 @@ def weekday_revenue_profile(fact: DataFrame, dates: DataFrame) -> DataFrame:
                       money.cents_quotient("__net", "trading_days").alias("avg_daily_revenue"))
 
 
-def category_profit(economics: DataFrame, fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Booked net, profit and margin per (category, sub_category)."""
-    lines = economics.join(fact.select("transaction_id", "product_id"), "transaction_id")
+def category_profit(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Booked net, profit and margin per (category, sub_category) of catalogued products.
+
+    ``lines`` are booked order economics with their ``product_id``
+    (``model.order_economics(silver, keep=["product_id"])``).
+    """
     per_product = lines.groupBy("product_id").agg(F.sum("net_revenue").alias("__net"),
                                                   F.sum("profit").alias("__profit"))
     joined = per_product.join(products.select("product_id", "category", "sub_category"), "product_id")

@@ -62,14 +62,18 @@ def dim_customer(history: DataFrame) -> DataFrame:
     return current.select(*CUSTOMER_COLUMNS)
 
 
-def order_economics(silver: DataFrame) -> DataFrame:
+def booked_economics() -> list:
     """Gross, net and profit in cents, each rounded half away from zero before the next step."""
     gross = money.booked(money.gross_revenue())
     net = money.booked(gross * (F.lit(1).cast("decimal(1,0)")
                                 - F.coalesce(F.col("discount"), F.lit(0).cast("decimal(5,4)"))))
     profit = money.booked(net * F.col("profit_margin"))
-    return silver.select("transaction_id", gross.alias("gross_revenue"), net.alias("net_revenue"),
-                         profit.alias("profit"))
+    return [gross.alias("gross_revenue"), net.alias("net_revenue"), profit.alias("profit")]
+
+
+def order_economics(silver: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per silver order line: transaction_id, the ``keep`` columns, and booked gross, net and profit."""
+    return silver.select("transaction_id", *(keep or []), *booked_economics())
 
 
 def ship_dates(silver: DataFrame) -> DataFrame:
@@ -93,8 +97,11 @@ def star_join(fact: DataFrame, dates: DataFrame, customers: DataFrame, products:
                     "category", "sub_category"))
 
 
-def sales_with_economics(fact: DataFrame, economics: DataFrame) -> DataFrame:
-    """Fact rows with their booked gross, net and profit, in export column order."""
-    return fact.drop("net_revenue", "gross_revenue").join(economics, "transaction_id").select(
-        "transaction_id", "date_key", "customer_id", "product_id", "quantity", "unit_price",
-        "discount", "gross_revenue", "net_revenue", "profit")
+def sales_with_economics(silver: DataFrame, date_col: str = "date") -> DataFrame:
+    """Fact rows with their booked gross, net and profit, in export column order.
+
+    Fact and economics are both one row per silver line, so this is one
+    projection of silver rather than a join of the two on transaction_id.
+    """
+    return silver.select("transaction_id", F.col(date_col).alias("date_key"), "customer_id", "product_id",
+                         "quantity", "unit_price", "discount", *booked_economics())
