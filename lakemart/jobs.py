@@ -288,8 +288,8 @@ def ship_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """The fact with its date, customer and product attributes."""
-    return model.star_join(_fact(spark, folder), _dim_date(spark, folder), _dim_customer(spark, folder),
-                           _dim_product(spark, folder))
+    # dim_date is built from this same fact, so its join is computed in place (dates=None)
+    return model.star_join(_fact(spark, folder), None, _dim_customer(spark, folder), _dim_product(spark, folder))
 
 
 def kpi_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,7 +343,7 @@ def late_arrival_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue trend in time order."""
-    return metrics.monthly_revenue(_fact(spark, folder), _dim_date(spark, folder))
+    return metrics.monthly_revenue(_fact(spark, folder), None)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,13 +358,12 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue and buyers per customer region."""
-    return metrics.region_month_revenue(_fact(spark, folder), _dim_date(spark, folder),
-                                        _dim_customer(spark, folder))
+    return metrics.region_month_revenue(_fact(spark, folder), None, _dim_customer(spark, folder))
 
 
 def weekday_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by day of week with average revenue per trading day."""
-    return metrics.weekday_revenue_profile(_fact(spark, folder), _dim_date(spark, folder))
+    return metrics.weekday_revenue_profile(_fact(spark, folder), None)
 
 
 def category_profit(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, functions as F
 
 from lakemart.functions import money
+from lakemart.functions.calendar import calendar_columns
 from lakemart.schemas import KPI_COLUMNS
 
 
@@ -129,9 +130,22 @@ def kpi_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("a_total_transactions").alias("transactions_after"))
 
 
-def monthly_revenue(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def with_calendar(fact: DataFrame, dates: DataFrame | None, columns: list[str]) -> DataFrame:
+    """The fact inner-joined to the date dimension for ``columns``.
+
+    ``dates=None`` means the date dimension is the one built from this same
+    fact (its distinct non-null dates), so the join reduces to dropping null
+    dates and deriving the calendar columns in place: no distinct, no join.
+    """
+    if dates is None:
+        calendar = calendar_columns("date_key")
+        return fact.where(F.col("date_key").isNotNull()).withColumns({c: calendar[c] for c in columns})
+    return fact.join(dates.select("date_key", *columns), "date_key")
+
+
+def monthly_revenue(fact: DataFrame, dates: DataFrame | None) -> DataFrame:
     """Orders, customers, revenue and average line value per calendar month, in time order."""
-    joined = fact.join(dates.select("date_key", "year", "month", "month_name"), "date_key")
+    joined = with_calendar(fact, dates, ["year", "month", "month_name"])
     monthly = joined.groupBy("year", "month", "month_name").agg(
         F.count("transaction_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
@@ -177,10 +191,9 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
                       money.to_cents("__disc").alias("total_discount_given"))
 
 
-def region_month_revenue(fact: DataFrame, dates: DataFrame, customers: DataFrame) -> DataFrame:
+def region_month_revenue(fact: DataFrame, dates: DataFrame | None, customers: DataFrame) -> DataFrame:
     """Revenue, buyers and orders per (year, month, region) of known customers and dates."""
-    monthly = (fact.where(F.col("customer_id").isNotNull())
-               .join(dates.select("date_key", "year", "month"), "date_key")
+    monthly = (with_calendar(fact.where(F.col("customer_id").isNotNull()), dates, ["year", "month"])
                .groupBy("year", "month", "customer_id")
                .agg(F.sum("net_revenue").alias("__net"), F.count("transaction_id").alias("__orders")))
     joined = monthly.join(customers.select("customer_id", "region"), "customer_id")
@@ -191,10 +204,10 @@ def region_month_revenue(fact: DataFrame, dates: DataFrame, customers: DataFrame
                       "unique_customers", F.col("total_orders").cast("long"))
 
 
-def weekday_revenue_profile(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def weekday_revenue_profile(fact: DataFrame, dates: DataFrame | None) -> DataFrame:
     """Revenue by day of week with the weekend flag and average revenue per trading day."""
     per_day = fact.groupBy("date_key").agg(F.sum("net_revenue").alias("__net"))
-    joined = per_day.join(dates.select("date_key", "day_of_week", "is_weekend"), "date_key")
+    joined = with_calendar(per_day, dates, ["day_of_week", "is_weekend"])
     agg = joined.groupBy("day_of_week", "is_weekend").agg(
         F.count("date_key").alias("trading_days"), F.sum("__net").alias("__net"))
     return agg.select("day_of_week", "is_weekend", "trading_days",

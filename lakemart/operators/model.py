@@ -82,15 +82,21 @@ def ship_dates(silver: DataFrame) -> DataFrame:
                          ship_date().alias("ship_date"))
 
 
-def star_join(fact: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def star_join(fact: DataFrame, dates: DataFrame | None, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The fact with date, customer and product attributes; sales missing any dimension drop out.
 
     Dimensions are joined unhinted: the date and product dimensions are small
     and AQE broadcasts them after measuring them; the customer dimension grows
     with the data and is sort-merge joined, with AQE splitting a hot customer.
+    ``dates=None`` stands for the date dimension built from this same fact.
     """
-    return (fact
-            .join(dates.select("date_key", "year", "month", "is_weekend"), "date_key")
+    if dates is None:
+        cal = calendar_columns("date_key")
+        dated = fact.where(F.col("date_key").isNotNull()).withColumns(
+            {c: cal[c] for c in ("year", "month", "is_weekend")})
+    else:
+        dated = fact.join(dates.select("date_key", "year", "month", "is_weekend"), "date_key")
+    return (dated
             .join(customers.select("customer_id", "segment", "region"), "customer_id")
             .join(products.select("product_id", "category", "sub_category"), "product_id")
             .select(*FACT_COLUMNS, "year", "month", "is_weekend", "segment", "region",

@@ -171,3 +171,28 @@ def test_approx_percentiles_are_values_near_target_rank(spark):
         for q, got in ((0.5, out[c].p50), (0.9, out[c].p90)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_gold_job_tables_and_views(spark, scratch):
+    from collections import Counter as C
+    from lakemart.operators import merge
+    from lakemart.plans.gold import build_gold, read_gold
+    folder = data_dir("sf0.001")
+    silver = model.silver_orders(tables.landed(spark, folder, "order_feed"))
+    history = merge.replay_history(tables.landed(spark, folder, "customer_feed"), ["customer_id"])
+    catalog = tables.landed(spark, folder, "product_catalog")
+    counts = build_gold(spark, silver, history, catalog, f"{scratch}/gold", datetime(2025, 1, 1))
+    again = build_gold(spark, silver, history, catalog, f"{scratch}/gold", datetime(2025, 1, 1))
+    assert counts == again and set(counts) == {"dim_date", "dim_customer", "dim_product", "fact_sales",
+                                               "kpi_daily_summary"}
+    same = lambda a, b: C(map(tuple, a.collect())) == C(map(tuple, b.collect()))
+    assert same(spark.table("monthly_revenue"), jobs.monthly_revenue(spark, folder))
+    assert same(spark.table("customer_segments"), jobs.customer_segments(spark, folder))
+    assert same(spark.table("product_performance"), jobs.product_performance(spark, folder))
+    dates = read_gold(spark, f"{scratch}/gold", "dim_date")
+    fact = read_gold(spark, f"{scratch}/gold", "fact_sales")
+    assert same(metrics.weekday_revenue_profile(fact, dates), jobs.weekday_revenue_profile(spark, folder))
+    assert same(model.star_join(fact, dates, read_gold(spark, f"{scratch}/gold", "dim_customer"),
+                                read_gold(spark, f"{scratch}/gold", "dim_product")), jobs.star_join(spark, folder))
+    kpi = read_gold(spark, f"{scratch}/gold", "kpi_daily_summary")
+    assert kpi.count() == counts["kpi_daily_summary"]
