@@ -6,6 +6,8 @@ double. Spark's ``round`` on decimals rounds half away from zero.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, functions as F
 
 NET_TYPE = "decimal(38,6)"
@@ -48,12 +50,13 @@ def cents_quotient(numerator, denominator, when_zero=None) -> Column:
     """
     num = _col(numerator).cast(NET_TYPE)
     den = _col(denominator).cast("long")
-    micros = (num * F.lit(10 ** 6).cast("decimal(7,0)")).cast("decimal(38,0)")
-    twice_den = (den * F.lit(20000)).cast("decimal(38,0)")
-    a = (F.abs(micros) * F.lit(2).cast("decimal(1,0)") + twice_den / F.lit(2).cast("decimal(1,0)")).cast("decimal(38,0)")
-    magnitude = ((a - a % twice_den) / twice_den).cast("decimal(38,0)")
-    signed = F.when(micros < 0, -magnitude).otherwise(magnitude)
-    result = (signed * F.lit(1).cast("decimal(3,2)") / F.lit(100).cast("decimal(3,0)")).cast(CENTS_TYPE)
+    u = (num * F.lit(10 ** 6).cast("decimal(7,0)")).cast("decimal(38,0)")
+    d = (den * F.lit(10 ** 4)).cast("decimal(38,0)")
+    a = (F.abs(u) * F.lit(2) + d).cast("decimal(38,0)")
+    b = (d * F.lit(2)).cast("decimal(38,0)")
+    magnitude = ((a - a % b) / b).cast("decimal(38,0)")
+    cents = F.when(u < 0, -magnitude).otherwise(magnitude)
+    result = (cents * F.lit(Decimal("0.01"))).cast(CENTS_TYPE)
     empty = F.lit(None).cast(CENTS_TYPE) if when_zero is None else F.lit(when_zero).cast(CENTS_TYPE)
     return (F.when(den.isNull() | (den == 0), empty)
             .when(num.isNull(), F.lit(None).cast(CENTS_TYPE))
