@@ -90,8 +90,8 @@ def zorder_partitions(spark: SparkSession, df: DataFrame, partition_col: str, co
     target = F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_file)).cast("long"))
     if files_before:
         before = spark.createDataFrame([(k, int(v)) for k, v in files_before.items()],
-                                       f"{partition_col} {dict(df.dtypes)[partition_col]}, __before long")
-        sizes = sizes.join(before, partition_col, "left")
+                                       f"__value {dict(df.dtypes)[partition_col]}, __before long")
+        sizes = sizes.join(F.broadcast(before), sizes[partition_col].eqNullSafe(before["__value"]), "left")
         target = F.least(target, F.coalesce(F.col("__before"), target))
     sizes = sizes.select(partition_col, target.alias("__files"))
     # One row per partition value: bounded by the table's folder count, so broadcast.
