@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -293,3 +294,55 @@ def test_top_customers_with_unknown_keeps_strangers(spark):
     assert known == ["c1"]
     with pytest.raises(ValueError):
         serving.top_customers(fact, customers, 101)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_replay_history_is_bucket_independent(spark, seed):
+    from datetime import timedelta
+    rng = random.Random(seed)
+    base = datetime(2024, 5, 1, 10, 0, 0)
+    rows = []
+    for i in range(40):
+        # deliveries made up for the test: few customers, values flipping, times within minutes
+        ts = base + timedelta(seconds=rng.choice(range(0, 600, 7)))
+        rows.append(_c(f"c{rng.randint(1, 3)}", rng.choice(["Ann", "ANN"]), rng.choice(["A", "B", None, "NULL"]),
+                       ts, f"b{i}"))
+    feed = _customers(spark, rows)
+    brute = sorted(map(tuple, _replay_by_merges(spark, feed).collect()), key=str)
+    for seconds in (1, 60, 3600):
+        fast = merge.replay_history(feed, ["customer_id"], bucket_seconds=seconds)
+        assert sorted(map(tuple, fast.collect()), key=str) == brute
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_revenue_asof_matches_brute_force(spark, seed):
+    from datetime import timedelta
+    rng = random.Random(seed)
+    base = datetime(2024, 1, 1)
+    # customer deliveries and sales made up for the test
+    deliveries = [_c(f"c{rng.randint(1, 3)}", "N", rng.choice(["A", "B", None]),
+                     base + timedelta(hours=rng.randint(0, 24 * 20)), f"b{i}") for i in range(25)]
+    hist = merge.replay_history(_customers(spark, deliveries), ["customer_id"])
+    versions = [(r.customer_id, r._valid_from, r._valid_to, r.segment) for r in hist.collect()]
+    sales = [(rng.choice(["c1", "c2", "c3", "c9", None]), (base + timedelta(days=rng.randint(-3, 25))).date(),
+              Decimal(rng.randint(1, 999)).scaleb(-2)) for _ in range(60)]
+
+    def segment_at(cid, d):
+        t = datetime(d.year, d.month, d.day)
+        mine = sorted(v for v in versions if v[0] == cid)
+        for _, start, end, seg in mine:
+            if start <= t and (end is None or t < end):
+                return seg
+        return mine[0][3] if mine and t < mine[0][1] else None
+
+    expected = Counter()
+    counts = Counter()
+    for cid, d, net in sales:
+        key = (d.replace(day=1), segment_at(cid, d))
+        expected[key] += net
+        counts[key] += 1
+    df = spark.createDataFrame(sales, "customer_id string, date date, net decimal(38,6)")
+    for seconds in (1, 3600, 86400 * 40):
+        got = {(r.month, r.segment): (r.total_revenue, r.total_transactions)
+               for r in history.revenue_by_segment_asof(df, hist, bucket_seconds=seconds).collect()}
+        assert got == {k: (v.quantize(Decimal("0.01")), counts[k]) for k, v in expected.items()}
