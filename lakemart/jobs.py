@@ -10,7 +10,7 @@ cut-offs, the customer of the sales listing) are module constants.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -26,14 +26,14 @@ from lakemart.session import run_folder
 from lakemart.sources import extract, layout, readers, writers
 from lakemart.schemas import AUDIT_COLUMNS, CUSTOMER_COLUMNS, FACT_COLUMNS, FACT_SALES, KPI_COLUMNS
 
-# Run parameters.
-AS_OF = datetime(2025, 7, 2, 6, 0, 0)                 # as_of of single-run jobs
-FIRST_RUN = datetime(2025, 7, 2, 6, 0, 0)             # t1 of two-run jobs
-SECOND_RUN = datetime(2025, 7, 3, 6, 0, 0)            # t2 of two-run jobs
-THIRD_RUN = datetime(2025, 7, 4, 6, 0, 0)             # t3 of three-run jobs
-CUSTOMER_SPLIT = datetime(2024, 1, 1)                 # first customer delivery: rows landed before
-ORDER_SPLIT = datetime(2024, 7, 1)                    # first order delivery / KPI cut-off
-SNAPSHOT_MOMENT = datetime(2024, 6, 30, 23, 59, 59)   # moment of the customer snapshot
+# Run parameters; times are UTC instants whatever the session time zone.
+UTC = timezone.utc
+AS_OF = datetime(2025, 7, 2, 6, 0, 0, tzinfo=UTC)                 # as_of of single-run jobs
+FIRST_RUN = datetime(2025, 7, 2, 6, 0, 0, tzinfo=UTC)             # t1 of two-run jobs
+SECOND_RUN = datetime(2025, 7, 3, 6, 0, 0, tzinfo=UTC)            # t2 of two-run jobs
+CUSTOMER_SPLIT = datetime(2024, 1, 1, tzinfo=UTC)                 # first customer delivery: rows landed before
+ORDER_SPLIT = datetime(2024, 7, 1, tzinfo=UTC)                    # first order delivery / KPI cut-off
+SNAPSHOT_MOMENT = datetime(2024, 6, 30, 23, 59, 59, tzinfo=UTC)   # moment of the customer snapshot
 KPI_RANGE = ("2024-01-01", "2024-01-31")              # stored KPI date range served
 PER_ORDER_RANGE = ("2024-01-01", "2024-03-31")        # per-order KPI date range
 LISTED_CUSTOMER = "CUST-0000000001"                   # customer of the sales listing
