@@ -25,11 +25,3 @@ def with_row_hash(df: DataFrame, columns: list[str] | None = None, name: str = "
     cols = columns if columns is not None else business_columns(df.columns)
     return df.withColumn(name, row_hash(cols))
 
-
-def rows_differ(left: str, right: str, columns: list[str]) -> Column:
-    """True when any column differs between two aliased sides, null equal only to null."""
-    conds = [~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns]
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out

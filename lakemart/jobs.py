@@ -24,7 +24,7 @@ from lakemart.plans import ingest as ingest_plan
 from lakemart.plans import silver as silver_plan
 from lakemart.session import run_folder
 from lakemart.sources import extract, layout, readers, writers
-from lakemart.schemas import AUDIT_COLUMNS, CUSTOMER_COLUMNS, FACT_COLUMNS, FACT_SALES, KPI_COLUMNS
+from lakemart.schemas import AUDIT_COLUMNS, CUSTOMER_COLUMNS, FACT_COLUMNS, FACT_SALES
 
 # Run parameters; times are UTC instants whatever the session time zone.
 UTC = timezone.utc

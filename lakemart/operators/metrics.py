@@ -11,8 +11,6 @@ or product is reduced map-side.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, functions as F
 
 from lakemart.functions import money
