@@ -308,6 +308,14 @@ def kpi_daily_booked(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.kpi_daily(metrics.booked_fact(_fact(spark, folder)), AS_OF)
 
 
+def kpi_booking_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Days where the warehouse's KPIs (revenues booked to cents per line) differ from the
+    lake's exact KPIs, with both revenues, the difference and both discount totals."""
+    fact = _fact(spark, folder)
+    return metrics.kpi_booking_differences(metrics.kpi_daily(fact, AS_OF),
+                                           metrics.kpi_daily(metrics.booked_fact(fact), AS_OF))
+
+
 def extract_kpi_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily KPIs per order from the order extract with its stored revenue figures, over the
     whole extract, newest day first (the extract's own view of daily sales)."""

@@ -261,3 +261,11 @@ SELECT date_key, count(DISTINCT transaction_id) AS total_transactions,
        round(sum(gross_revenue - net_revenue), 2) AS total_discounts,
        TIMESTAMPTZ '2025-07-02 06:00:00+00' AS _computed_at
 FROM f GROUP BY date_key"""
+
+KPI_BOOKING_DIFFERENCES = f"""
+WITH e AS ({KPI_DAILY}), b AS ({KPI_DAILY_BOOKED})
+SELECT e.date_key, e.total_revenue AS exact_revenue, b.total_revenue AS booked_revenue,
+       CAST(b.total_revenue - e.total_revenue AS DECIMAL(38,2)) AS revenue_difference,
+       e.total_discounts AS exact_discounts, b.total_discounts AS booked_discounts
+FROM e JOIN b ON e.date_key IS NOT DISTINCT FROM b.date_key
+WHERE e.total_revenue IS DISTINCT FROM b.total_revenue OR e.total_discounts IS DISTINCT FROM b.total_discounts"""

@@ -112,6 +112,22 @@ def kpi_refresh(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.select(*KPI_COLUMNS).unionByName(fresh.select(*KPI_COLUMNS))
 
 
+def kpi_booking_differences(exact: DataFrame, booked: DataFrame) -> DataFrame:
+    """Days whose revenue or discounts differ between KPIs over the exact fact and KPIs
+    over the fact as booked in cents per line, with both figures and the difference."""
+    e = exact.select("date_key", F.col("total_revenue").alias("exact_revenue"),
+                     F.col("total_discounts").alias("exact_discounts"))
+    b = booked.select("date_key", F.col("total_revenue").alias("booked_revenue"),
+                      F.col("total_discounts").alias("booked_discounts"))
+    joined = e.join(b, e["date_key"].eqNullSafe(b["date_key"])).drop(b["date_key"])
+    differs = ~F.col("exact_revenue").eqNullSafe(F.col("booked_revenue")) | \
+        ~F.col("exact_discounts").eqNullSafe(F.col("booked_discounts"))
+    return joined.where(differs).select(
+        "date_key", "exact_revenue", "booked_revenue",
+        (F.col("booked_revenue") - F.col("exact_revenue")).cast(money.CENTS_TYPE).alias("revenue_difference"),
+        "exact_discounts", "booked_discounts")
+
+
 def kpi_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Dates whose KPIs differ between two computations (or exist on one side only)."""
     measures = ["total_transactions", "unique_customers", "total_revenue", "avg_order_value", "total_discounts"]

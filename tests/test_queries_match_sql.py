@@ -67,6 +67,7 @@ CASES = {
     "revenue_reconciliation": (jobs.revenue_reconciliation, extract_sql.REVENUE_RECONCILIATION, False),
     "kpi_daily_booked": (jobs.kpi_daily_booked, gold_sql.KPI_DAILY_BOOKED, False),
     "extract_kpi_daily": (jobs.extract_kpi_daily, extract_sql.EXTRACT_KPI_DAILY, True),
+    "kpi_booking_differences": (jobs.kpi_booking_differences, gold_sql.KPI_BOOKING_DIFFERENCES, False),
 }
 
 SLOW = {"build_gold", "write_fact_partitioned", "zorder_fact_layout"}
