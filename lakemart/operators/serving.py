@@ -40,9 +40,9 @@ def sales_page_info(fact: DataFrame, customer_id: str | None = None, page: int =
     """One row: page, page_size, total matching rows and the number of pages (0 when empty)."""
     _check_page(page, page_size)
     total = sales_by_customer(fact, customer_id).agg(F.count(F.lit(1)).alias("total"))
+    pages = F.expr(f"(total + {page_size - 1}) div {page_size}")  # integer ceiling division
     return total.select(F.lit(page).alias("page"), F.lit(page_size).alias("page_size"), "total",
-                        ((F.col("total") + F.lit(page_size - 1)) / F.lit(page_size)).cast("long")
-                        .alias("total_pages"))
+                        pages.cast("long").alias("total_pages"))
 
 
 def _check_limit(limit: int) -> None:
