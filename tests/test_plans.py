@@ -17,7 +17,8 @@ LAZY = ["dedup_latest_orders", "fact_sales", "kpi_daily", "kpi_daily_per_order",
         "sales_page", "sales_page_info", "star_join", "replay_customer_deliveries", "customer_revenue_asof",
         "segment_migrations", "duplicate_delivery_report", "late_arrival_report", "late_arrival_restatement",
         "approx_unique_customers_daily", "approx_revenue_percentiles", "order_economics", "ship_dates",
-        "conform_orders", "revenue_reconciliation", "enrich_orders", "kpi_daily_booked", "extract_kpi_daily"]
+        "conform_orders", "revenue_reconciliation", "enrich_orders", "kpi_daily_booked", "extract_kpi_daily",
+        "kpi_booking_differences"]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
