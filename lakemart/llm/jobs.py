@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lakemart.llm import decontamination, language_id, line_dedup, mixing, near_duplicates
+from lakemart.llm import decontamination, language_id, line_dedup, mixing, near_duplicates, secrets, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +43,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 150% of the corpus takes of every document, sources weighing 5, 2, 1 in turn."""
     mix = mixing.mix_sources(_table(spark, folder, "documents"))
     return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that lie in a repeated 400-byte string, and a digest of the others."""
+    kept = substring_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by known form, a digest of these, and all spans."""
+    found = _table(spark, folder, "documents").select("doc_id", secrets.find_secrets("text").alias("found"))
+    of_kind = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = ("assign", "access", "hex")
+    return found.select("doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in known],
+                        F.sha2(listed(of_kind(*known)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
