@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, functions as F
 
-RUN = 12
-INNER = 3
+RUN = 8
+INNER = 2
 SPACE = r"[\x20\x09-\x0D]+"
 
 

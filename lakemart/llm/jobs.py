@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lakemart.llm import decontamination, language_id, line_dedup, mixing, near_duplicates, secrets, substring_dedup
+from lakemart.llm import decontamination, language_id, line_dedup, mixing, near_duplicates, page_text, secrets, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     known = ("assign", "access", "hex")
     return found.select("doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in known],
                         F.sha2(listed(of_kind(*known)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every landed web page."""
+    return page_text.extract_text(_table(spark, folder, "pages"))
