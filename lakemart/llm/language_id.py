@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
@@ -112,11 +111,12 @@ def predict_language(documents: DataFrame, model: Model, text: str | Column = "t
     """
     known = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        best, score = known.value.predict(pa.array(texts, pa.string()))
-        return pd.DataFrame({"lang": np.array(known.value.languages, object)[best], "score": score})
+    @F.arrow_udf("struct<lang:string, score:double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        best, score = known.value.predict(texts)
+        return pa.StructArray.from_arrays([pa.array(known.value.languages).take(pa.array(best)), pa.array(score)], ["lang", "score"])
 
+    predict = predict.asNondeterministic()  # else a filter on the result would run the model twice
     text = F.col(text) if isinstance(text, str) else text
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if not model.languages:

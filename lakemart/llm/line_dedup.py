@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -133,8 +132,14 @@ def kept_lines(text: str | None, keep: bytes | None) -> tuple[str, int, int]:
     return "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def _apply_bitmaps(texts: pd.Series, keep: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([kept_lines(*pair) for pair in zip(texts, keep)], columns=["text", "n_lines", "n_dropped"])
+def _cut_text():
+    """``kept_lines`` for columns."""
+    @F.arrow_udf("struct<text:string, n_lines:long, n_dropped:long>")
+    def cut(texts: pa.Array, keep: pa.Array) -> pa.Array:
+        kept, lines, dropped = zip(*(kept_lines(text.as_py(), bits.as_py()) for text, bits in zip(texts, keep)))
+        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(lines), pa.array(dropped)], ["text", "n_lines", "n_dropped"])
+
+    return cut.asNondeterministic()  # else a filter on the new text would cut it twice
 
 
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -153,9 +158,8 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     """
     maps = repeated_lines(documents, id_column, text_column, least_length, least_documents)
     own = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("own")
-    cut_text = F.pandas_udf(_apply_bitmaps, "text string, n_lines long, n_dropped long")
     cut = (documents.select(own, *_identity(f"`{id_column}`", f"`{text_column}`")).join(maps, ["id", "copy"], "left")
-           .select("own", cut_text(F.col("own")[text_column], "keep").alias("cut")))
+           .select("own", _cut_text()(F.col("own")[text_column], "keep").alias("cut")))
     others = [F.col("own")[c].alias(c) if c != text_column else F.col("cut.text").alias(c)
               for c in documents.columns if c not in ("n_lines", "n_dropped")]
     return cut.select(*others, "cut.n_lines", "cut.n_dropped")

@@ -25,7 +25,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 CONTEXT = re.compile(r"key|auth|credential|passphrase|pwd|private|bearer|signature|salt|secret|token|passw", re.IGNORECASE)
 CONTEXT_CHARS = 48
 AROUND_CHARS = 512
-NOVEL_BYTES = 0.7
+NOVEL_BYTES = 0.85
 IDENTIFIERS = """
 access account action address admin algorithm application argument array async attribute author authorization await
 base64 boolean buffer build button bytes cache callback category certificate channel char class client code column

@@ -1,6 +1,6 @@
 """Vectorised hashing of whole text columns inside Arrow functions.
 
-Texts are read as UTF-8 bytes straight from the Arrow buffers, a few megabytes at a
+Texts are read as UTF-8 bytes straight from the Arrow buffers, about a megabyte at a
 time, so no Python string is made per word and memory stays bounded. Hashes depend on
 content only, never on the process, the machine or the partitioning.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
