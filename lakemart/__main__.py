@@ -1,7 +1,8 @@
 """Run one job over a folder of landed tables.
 
-    python -m lakemart JOB FOLDER [--out PATH] [--show N] [--master local[8]]
+    python -m lakemart JOB FOLDER [--lake PATH] [--out PATH] [--show N] [--master local[8]]
 
+Tables that a job stores go to the lake at ``--lake``, where the next run finds them.
 Without ``--out`` the first rows are printed; with it the result is written as
 Parquet to PATH (replacing it). ``python -m lakemart --list`` names the jobs.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from lakemart import jobs
@@ -25,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m lakemart", description="Run a lakemart job.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?", help="folder holding the landed Parquet tables")
+    parser.add_argument("--lake", help="lasting folder of the silver, gold and audit tables")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; unset on a cluster")
@@ -37,7 +40,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in found or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
+    logging.basicConfig(level=logging.INFO, format="%(name)s: %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = build_session(f"lakemart-{args.job}", master=args.master)
+    if args.lake:
+        spark.conf.set("spark.lakemart.lake", args.lake)
     result = found[args.job](spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

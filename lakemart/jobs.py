@@ -3,13 +3,15 @@
 Each function takes a SparkSession and the folder holding the landed Parquet
 tables (``order_feed``, ``customer_feed``, ``product_catalog``,
 ``order_extract``, ``ingestion_config``) and returns the job's result as a
-DataFrame. Jobs that write tables write them below a fresh folder under the
-session's ``spark.checkpoint.dir``. Fixed run parameters (``as_of`` times,
+DataFrame. Silver, gold and audit tables are written to the lake that the setting
+``spark.lakemart.lake`` names and replaced by the next run; without the setting, and for
+intermediate tables, to a fresh folder under the session's ``spark.checkpoint.dir``. Fixed run parameters (``as_of`` times,
 cut-offs, the customer of the sales listing) are module constants.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -22,7 +24,7 @@ from lakemart.operators.dedup import latest_per_key
 from lakemart.plans import gold as gold_plan
 from lakemart.plans import ingest as ingest_plan
 from lakemart.plans import silver as silver_plan
-from lakemart.session import run_folder
+from lakemart.session import lake_folder, run_folder
 from lakemart.sources import extract, layout, readers, writers
 from lakemart.schemas import AUDIT_COLUMNS, CUSTOMER_COLUMNS, FACT_COLUMNS, FACT_SALES
 
@@ -41,6 +43,8 @@ PAGE, PAGE_SIZE = 3, 50
 TOP_N = 10
 BATCH_ID = "9000000001"
 
+LOG = logging.getLogger(__name__)
+
 
 def _orders(spark, folder):
     return tables.landed(spark, folder, "order_feed")
@@ -210,8 +214,9 @@ def scd2_merge_close_only(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Silver transactions built from all of bronze order_feed (type 1 on transaction_id)."""
-    path = run_folder(spark, "silver") + "/transactions"
-    silver_plan.build_silver(spark, _orders(spark, folder), path, ["transaction_id"], "1")
+    path = lake_folder(spark, "silver") + "/transactions"
+    counts = silver_plan.build_silver(spark, _orders(spark, folder), path, ["transaction_id"], "1")
+    LOG.info("silver transactions, row counts: %s", counts)
     return spark.read.parquet(path)
 
 
@@ -256,24 +261,31 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- gold
 
+def _replace_gold(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Replace a gold table and return it as stored."""
+    gold = lake_folder(spark, "gold")
+    table.write.mode("overwrite").parquet(f"{gold}/{name}")
+    return gold_plan.read_gold(spark, gold, name)
+
+
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact: one row per transaction with exact gross and net revenue."""
-    return _fact(spark, folder)
+    return _replace_gold(spark, "fact_sales", _fact(spark, folder))
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension over the distinct dates of the silver orders."""
-    return _dim_date(spark, folder)
+    return _replace_gold(spark, "dim_date", _dim_date(spark, folder))
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension: current versions of the customer history."""
-    return _dim_customer(spark, folder)
+    return _replace_gold(spark, "dim_customer", _dim_customer(spark, folder))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension from the latest catalog entries."""
-    return _dim_product(spark, folder)
+    return _replace_gold(spark, "dim_product", _dim_product(spark, folder))
 
 
 def order_economics(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,7 +306,7 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily KPI summary over the sales fact."""
-    return metrics.kpi_daily(_fact(spark, folder), AS_OF)
+    return _replace_gold(spark, "kpi_daily_summary", metrics.kpi_daily(_fact(spark, folder), AS_OF))
 
 
 def kpi_daily_per_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,15 +442,17 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def enforce_gold_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse contract violations of the sales fact; the report is written, then the load refused."""
-    path = run_folder(spark, "audit") + "/fact_contract"
+def fact_contract_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse contract violations of the sales fact, as written to the audit layer."""
+    path = lake_folder(spark, "audit") + "/fact_contract"
     quality.fact_contract_report(_fact(spark, folder)).write.mode("overwrite").parquet(path)
-    report = spark.read.parquet(path)
-    try:
-        quality.enforce([r.asDict() for r in report.collect()])
-    except quality.ContractViolation:
-        pass  # the load is refused; the written report is the job's result
+    return spark.read.parquet(path)
+
+
+def enforce_gold_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The same report; fails, once it is written, when it counts any violation."""
+    report = fact_contract_report(spark, folder)
+    quality.enforce([r.asDict() for r in report.collect()])
     return report
 
 
@@ -465,9 +479,10 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Run the gold job and return the fact as stored in gold."""
-    gold = run_folder(spark, "gold")
-    gold_plan.build_gold(spark, _silver(spark, folder), _history(spark, folder), _catalog(spark, folder),
-                         gold, AS_OF)
+    gold = lake_folder(spark, "gold")
+    counts = gold_plan.build_gold(spark, _silver(spark, folder), _history(spark, folder), _catalog(spark, folder),
+                                  gold, AS_OF)
+    LOG.info("gold tables, row counts: %s", counts)
     return gold_plan.read_gold(spark, gold, "fact_sales")
 
 

@@ -52,7 +52,7 @@ SELECT transaction_id, CAST(gross AS DECIMAL(14,2)) AS gross_revenue, CAST(net A
 SHIP_DATES = f"""
 SELECT transaction_id, date, ship_mode, handling_days,
        CAST(date + INTERVAL 1 DAY * (CASE ship_mode WHEN 'Standard Class' THEN 5 WHEN 'Second Class' THEN 3
-            WHEN 'First Class' THEN 2 WHEN 'Same Day' THEN 0 END + coalesce(handling_days, 0)) AS DATE) AS ship_date
+            WHEN 'First Class' THEN 2 WHEN 'Same Day' THEN 0 END + handling_days) AS DATE) AS ship_date
 FROM {SILVER}"""
 
 KPI_DAILY = f"""

@@ -71,3 +71,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def lake_folder(spark: SparkSession, layer: str) -> str:
+    """The folder of a layer in the lasting lake that ``spark.lakemart.lake`` names.
+
+    Tables below it survive the run, and the next run finds and replaces them. Without
+    the setting every run gets a new folder.
+    """
+    lake = spark.conf.get("spark.lakemart.lake", None)
+    return f"{lake.rstrip('/')}/{layer}" if lake else run_folder(spark, layer)

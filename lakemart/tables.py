@@ -8,22 +8,8 @@ from lakemart.session import storage_root
 
 
 def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table ``<folder>/<name>.parquet``, spread over the cluster's cores.
-
-    A delivery that arrives as one unsplittable file (a single row group) is
-    scanned by one task; it is then dealt round-robin over the cores so the
-    sorts and partial aggregations after it run in parallel. Inputs that
-    already have as many splits as cores (any large table) are left alone.
-    """
-    return spread(spark, spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` repartitioned round-robin when it has fewer partitions than cores."""
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """A landed table ``<folder>/<name>.parquet``, in its stored row order."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def replace(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,

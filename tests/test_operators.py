@@ -226,9 +226,10 @@ def test_kpi_refresh_keeps_departed_dates_and_adds_null_rows(spark):
 
 def test_ship_date_exact_modes(spark):
     df = spark.createDataFrame([(date(2024, 1, 1), "Second Class", 1), (date(2024, 1, 1), "second class", 0),
-                                (date(2024, 1, 1), "Same Day ", 0), (None, "Same Day", 0), (date(2024, 1, 1), None, 2)],
+                                (date(2024, 1, 1), "Same Day ", 0), (None, "Same Day", 0), (date(2024, 1, 1), None, 2),
+                                (date(2024, 1, 1), "Same Day", None)],
                                "date date, ship_mode string, handling_days int")
-    assert [r[0] for r in df.select(ship_date()).collect()] == [date(2024, 1, 5), None, None, None, None]
+    assert [r[0] for r in df.select(ship_date()).collect()] == [date(2024, 1, 5), None, None, None, None, None]
 
 
 def test_dim_product_brand_from_first_word(spark):

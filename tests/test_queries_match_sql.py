@@ -53,7 +53,7 @@ CASES = {
     "top_customers": (jobs.top_customers, gold_sql.TOP_CUSTOMERS, True),
     "top_customers_with_unknown": (jobs.top_customers_with_unknown, gold_sql.TOP_CUSTOMERS_WITH_UNKNOWN, True),
     "key_violations": (jobs.key_violations, gold_sql.KEY_VIOLATIONS, False),
-    "enforce_gold_schema": (jobs.enforce_gold_schema, gold_sql.FACT_CONTRACT_REPORT, False),
+    "enforce_gold_schema": (jobs.fact_contract_report, gold_sql.FACT_CONTRACT_REPORT, False),
     "stage_row_counts": (jobs.stage_row_counts, gold_sql.STAGE_ROW_COUNTS, False),
     "build_gold": (jobs.build_gold, gold_sql.FACT_SALES, False),
     "write_fact_partitioned": (jobs.write_fact_partitioned, gold_sql.FACT_SALES, False),
