@@ -74,8 +74,13 @@ def _history(spark, folder):
     return merge.replay_history(_customers(spark, folder), ["customer_id"])
 
 
+def _current_customers(spark, folder):
+    """The latest delivered record of every customer: the open versions of the history, without its past."""
+    return latest_per_key(quality.drop_null_keys(_customers(spark, folder), ["customer_id"]), ["customer_id"])
+
+
 def _dim_customer(spark, folder):
-    return model.dim_customer(_history(spark, folder))
+    return model.dim_customer(_current_customers(spark, folder))
 
 
 def _dim_product(spark, folder):
@@ -164,9 +169,9 @@ def scd1_merge_orders(spark: SparkSession, folder: str) -> DataFrame:
     early = F.col("_ingestion_timestamp").isNull() | (F.col("_ingestion_timestamp") < F.lit(ORDER_SPLIT))
     path = run_folder(spark, "silver") + "/transactions"
     tables.replace(spark, merge.scd1_merge(None, _clean_orders(feed.where(early)), ["transaction_id"]), path)
-    merged = merge.scd1_merge(spark.read.parquet(path), _clean_orders(feed.where(~early)), ["transaction_id"])
-    tables.replace(spark, merged, path, reads_target=True)
-    return spark.read.parquet(path)
+    merged = merge.scd1_merge(tables.read(spark, path), _clean_orders(feed.where(~early)), ["transaction_id"])
+    tables.replace(spark, merged, path)
+    return tables.read(spark, path)
 
 
 def _customer_deliveries(spark, folder):
@@ -180,8 +185,8 @@ def scd1_merge_customers(spark: SparkSession, folder: str) -> DataFrame:
     d1, d2 = _customer_deliveries(spark, folder)
     path = run_folder(spark, "silver") + "/customers"
     tables.replace(spark, merge.scd1_merge(None, d1, ["customer_id"]), path)
-    tables.replace(spark, merge.scd1_merge(spark.read.parquet(path), d2, ["customer_id"]), path, reads_target=True)
-    return spark.read.parquet(path)
+    tables.replace(spark, merge.scd1_merge(tables.read(spark, path), d2, ["customer_id"]), path)
+    return tables.read(spark, path)
 
 
 def scd2_initial_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,17 +194,17 @@ def scd2_initial_load(spark: SparkSession, folder: str) -> DataFrame:
     d1, _ = _customer_deliveries(spark, folder)
     path = run_folder(spark, "silver") + "/customer_history"
     tables.replace(spark, merge.scd2_initial_load(d1, FIRST_RUN), path)
-    return spark.read.parquet(path)
+    return tables.read(spark, path)
 
 
 def _scd2_two_runs(spark, folder, insert_changed):
     d1, d2 = _customer_deliveries(spark, folder)
     path = run_folder(spark, "silver") + "/customer_history"
     tables.replace(spark, merge.scd2_initial_load(d1, FIRST_RUN), path)
-    merged = merge.scd2_merge(spark.read.parquet(path), d2, ["customer_id"], SECOND_RUN,
+    merged = merge.scd2_merge(tables.read(spark, path), d2, ["customer_id"], SECOND_RUN,
                               compare=CUSTOMER_COLUMNS[1:], insert_changed=insert_changed)
-    tables.replace(spark, merged, path, reads_target=True)
-    return spark.read.parquet(path)
+    tables.replace(spark, merged, path)
+    return tables.read(spark, path)
 
 
 def scd2_merge_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +222,7 @@ def build_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     path = lake_folder(spark, "silver") + "/transactions"
     counts = silver_plan.build_silver(spark, _orders(spark, folder), path, ["transaction_id"], "1")
     LOG.info("silver transactions, row counts: %s", counts)
-    return spark.read.parquet(path)
+    return tables.read(spark, path)
 
 
 def build_silver_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +230,7 @@ def build_silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "silver") + "/customer_history"
     for as_of in (FIRST_RUN, SECOND_RUN):
         silver_plan.build_silver(spark, _customers(spark, folder), path, ["customer_id"], "2", as_of=as_of)
-    return spark.read.parquet(path)
+    return tables.read(spark, path)
 
 
 def replay_customer_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,7 +284,7 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension: current versions of the customer history."""
+    """The customer dimension: the latest delivered record of every customer."""
     return _replace_gold(spark, "dim_customer", _dim_customer(spark, folder))
 
 
@@ -348,8 +353,8 @@ def kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "gold") + "/kpi_daily_summary"
     tables.replace(spark, metrics.kpi_daily(model.fact_sales(model.silver_orders(early)), FIRST_RUN), path)
     fresh = metrics.kpi_daily(model.fact_sales(model.silver_orders(feed)), SECOND_RUN)
-    tables.replace(spark, metrics.kpi_refresh(spark.read.parquet(path), fresh), path, reads_target=True)
-    return spark.read.parquet(path)
+    tables.replace(spark, metrics.kpi_refresh(tables.read(spark, path), fresh), path)
+    return tables.read(spark, path)
 
 
 def late_arrival_restatement(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,9 +439,11 @@ def top_customers_with_unknown(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate primary keys and orphan foreign keys of the star schema, written as an audit table."""
-    fact = _fact(spark, folder)
-    report = quality.key_violations(_dim_date(spark, folder), _dim_customer(spark, folder),
-                                    _dim_product(spark, folder), fact, metrics.kpi_daily(fact, AS_OF))
+    gold = run_folder(spark, "gold")
+    gold_plan.build_gold(spark, _silver(spark, folder), _current_customers(spark, folder), _catalog(spark, folder),
+                         gold, AS_OF)
+    stored = [gold_plan.read_gold(spark, gold, name) for name in gold_plan.GOLD_TABLES]
+    report = quality.key_violations(*stored)
     path = run_folder(spark, "audit") + "/key_violations"
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -457,31 +464,30 @@ def enforce_gold_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of every stage from bronze to gold, written alongside the run."""
-    orders, customers = _orders(spark, folder), _customers(spark, folder)
-    fact = _fact(spark, folder)
-    report = audit.row_counts([
-        ("bronze_orders", orders),
-        ("orders_deduplicated", latest_per_key(orders, ["transaction_id"])),
-        ("silver_orders", orders.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()),
-        ("bronze_customers", customers),
-        ("silver_customers", customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()),
-        ("dim_date", _dim_date(spark, folder)),
-        ("dim_customer", _dim_customer(spark, folder)),
-        ("dim_product", _dim_product(spark, folder)),
-        ("fact_sales", fact),
-        ("kpi_daily_summary", fact.select("date_key").distinct()),
-    ])
-    path = run_folder(spark, "audit") + "/stage_row_counts"
-    report.write.mode("overwrite").parquet(path)
+    """Row counts of every stage of a run from bronze to gold, as observed while its tables were written."""
+    lake = run_folder(spark, "lake")
+    orders_at, customers_at = f"{lake}/silver/transactions", f"{lake}/silver/customers"
+    orders = silver_plan.build_silver(spark, _orders(spark, folder), orders_at, ["transaction_id"], "1")
+    customers = silver_plan.build_silver(spark, _customers(spark, folder), customers_at, ["customer_id"], "1")
+    gold = gold_plan.build_gold(spark, tables.read(spark, orders_at), tables.read(spark, customers_at),
+                                _catalog(spark, folder), f"{lake}/gold", AS_OF)
+    counts = {
+        "bronze_orders": orders["bronze_rows"],
+        "orders_deduplicated": orders["deduplicated_rows"],
+        "silver_orders": orders["silver_rows"],
+        "bronze_customers": customers["bronze_rows"],
+        "silver_customers": customers["silver_rows"],
+    } | gold
+    path = f"{lake}/audit/stage_row_counts"
+    spark.createDataFrame(list(counts.items()), "stage string, row_count bigint").write.parquet(path)
     return spark.read.parquet(path)
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Run the gold job and return the fact as stored in gold."""
     gold = lake_folder(spark, "gold")
-    counts = gold_plan.build_gold(spark, _silver(spark, folder), _history(spark, folder), _catalog(spark, folder),
-                                  gold, AS_OF)
+    counts = gold_plan.build_gold(spark, _silver(spark, folder), _current_customers(spark, folder),
+                                  _catalog(spark, folder), gold, AS_OF)
     LOG.info("gold tables, row counts: %s", counts)
     return gold_plan.read_gold(spark, gold, "fact_sales")
 
@@ -513,9 +519,9 @@ def write_fact_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 def zorder_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The partitioned fact rewritten with rows Z-ordered on customer_id and product_id."""
     path = run_folder(spark, "gold") + "/fact_sales"
-    writers.replace_partitioned(_fact(spark, folder), path, "date_key")
+    tables.replace(spark, _fact(spark, folder).hint("rebalance", "date_key"), path, partition_by="date_key")
     layout.rewrite_zordered(spark, path, "date_key", ["customer_id", "product_id"])
-    return spark.read.schema(FACT_SALES).parquet(path).select(*FACT_COLUMNS)
+    return tables.read(spark, path, FACT_SALES).select(*FACT_COLUMNS)
 
 
 def cluster_fact_by_date(spark: SparkSession, folder: str) -> DataFrame:

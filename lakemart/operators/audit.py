@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lakemart.functions.calendar import utc_date
@@ -41,10 +39,3 @@ def late_arrival_report(feed: DataFrame, lateness_days: int = 7) -> DataFrame:
     per_date = lines.where(F.col("date").isNotNull()).groupBy("date").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
     return per_date.withColumn("late_share", F.col("late_lines").cast("double") / F.col("lines").cast("double"))
-
-
-def row_counts(stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per (stage, row_count) for the given DataFrames."""
-    frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-              for name, df in stages]
-    return reduce(DataFrame.unionAll, frames)

@@ -16,55 +16,32 @@ def snapshot_asof(history: DataFrame, moment) -> DataFrame:
     return history.where(valid).select(*CUSTOMER_COLUMNS)
 
 
-# Width of the time buckets that split one customer's timeline in the as-of join.
-ASOF_BUCKET_SECONDS = 3600
-
-
-def revenue_by_segment_asof(sales: DataFrame, history: DataFrame,
-                            bucket_seconds: int = ASOF_BUCKET_SECONDS) -> DataFrame:
+def revenue_by_segment_asof(sales: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly net revenue and sales by the segment each customer had when the sale happened.
 
     A sale takes the version valid at the start of its date (UTC); a sale
     before the customer's first version takes that first version; customers
     without a version fall under a null segment.
 
-    As-of join without pairing rows: sales are reduced to one point per
-    (customer, day) and merged with the version start times on one timeline
-    per customer; each sale point takes the last version at or before it.
-    The timeline is cut into time buckets: inside a bucket a window carries
-    the version forward, and across buckets the carry runs over one summary
-    row per (customer, bucket), so no step holds all of one customer's rows.
+    Sales are reduced to one point per customer and day and put on one timeline
+    with the starts of the customer's versions; each point takes the last version
+    at or before it. A timeline is bounded by the calendar and the number of
+    versions, however much a customer buys.
     """
     daily = (sales.where(F.col("date").isNotNull())
              .groupBy("customer_id", "date")
              .agg(F.sum("net").alias("net"), F.count(F.lit(1)).alias("sales")))
-    seg = F.struct(F.col("segment").alias("segment"))
     versions = history.select("customer_id", F.col("_valid_from").alias("__t"), F.lit(0).alias("__kind"),
-                              seg.alias("__version"), F.lit(None).cast("date").alias("date"),
-                              F.lit(None).cast(money.NET_TYPE).alias("net"), F.lit(None).cast("long").alias("sales"))
-    points = daily.select("customer_id", utc_midnight("date").alias("__t"), F.lit(1).alias("__kind"),
-                          F.lit(None).cast("struct<segment:string>").alias("__version"),
-                          "date", "net", "sales")
-    timeline = versions.unionByName(points).withColumn(
-        "__b", F.floor(F.unix_seconds("__t") / F.lit(bucket_seconds)))
-    in_bucket = Window.partitionBy("customer_id", "__b").orderBy("__t", "__kind") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    local = timeline.withColumn("__v", F.last("__version", ignorenulls=True).over(in_bucket))
-    # the last version of every bucket, carried into the following buckets
-    bucket_last = timeline.where(F.col("__kind") == 0).groupBy("customer_id", "__b").agg(
-        F.max(F.struct("__t", "__version")).alias("__bl"))
-    buckets = timeline.where(F.col("__kind") == 1).select("customer_id", "__b").distinct() \
-        .join(bucket_last, ["customer_id", "__b"], "full_outer")
-    earlier = Window.partitionBy("customer_id").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.select("customer_id", "__b",
-                           F.last(F.col("__bl.__version"), ignorenulls=True).over(earlier).alias("__carry"))
-    first = history.groupBy("customer_id").agg(F.min(F.struct("_valid_from", seg.alias("v"))).alias("__f")) \
-        .select("customer_id", F.col("__f.v").alias("__first"))
-    tagged = (local.where(F.col("__kind") == 1)
-              .join(carry, ["customer_id", "__b"], "left")
-              .join(first, "customer_id", "left")
-              .withColumn("__seg", F.coalesce("__v", "__carry", "__first")))
-    return (tagged.groupBy(F.trunc("date", "month").alias("month"), F.col("__seg.segment").alias("segment"))
+                              F.struct("segment").alias("__version"))
+    points = daily.withColumns({"__t": utc_midnight("date"), "__kind": F.lit(1)})
+    by_time = Window.partitionBy("customer_id").orderBy("__t", "__kind")
+    until_now = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    version = F.coalesce(F.last("__version", ignorenulls=True).over(until_now),
+                         F.first("__version", ignorenulls=True).over(whole))
+    tagged = versions.unionByName(points, allowMissingColumns=True) \
+        .withColumn("__valid", version).where(F.col("__kind") == 1)
+    return (tagged.groupBy(F.trunc("date", "month").alias("month"), F.col("__valid.segment").alias("segment"))
             .agg(money.to_cents(F.sum("net")).alias("total_revenue"),
                  F.sum("sales").cast("long").alias("total_transactions")))
 

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lakemart.functions.hashing import row_hash
-from lakemart.operators.dedup import latest_per_key
 from lakemart.schemas import business_columns
 
 
@@ -36,18 +35,6 @@ def scd1_merge(target: DataFrame | None, source: DataFrame, keys: list[str]) ->
     return kept.unionByName(source, allowMissingColumns=True)
 
 
-def scd1_merge_latest(target: DataFrame | None, source: DataFrame, keys: list[str],
-                      order_col: str = "_ingestion_timestamp") -> DataFrame:
-    """Upsert keeping whichever of the target row and the source row wins the
-    latest-version order (greatest ``order_col``, null oldest, then greatest
-    remaining columns). Used when deliveries may be merged out of landing order.
-    """
-    if target is None:
-        return source
-    both = target.unionByName(source)
-    return latest_per_key(both, keys, order_col)
-
-
 def _open(df: DataFrame, as_of) -> DataFrame:
     return df.withColumns({
         "_valid_from": F.lit(as_of).cast("timestamp"),
@@ -106,59 +93,29 @@ def scd2_merge(target: DataFrame | None, source: DataFrame, keys: list[str], as_
     return history.unionByName(merged)
 
 
-# Width of the time buckets that split one key's deliveries for the history replay.
-REPLAY_BUCKET_SECONDS = 3600
-
-
 def replay_history(deliveries: DataFrame, keys: list[str], order_col: str = "_ingestion_timestamp",
-                   compare: list[str] | None = None, bucket_seconds: int = REPLAY_BUCKET_SECONDS) -> DataFrame:
+                   compare: list[str] | None = None) -> DataFrame:
     """The type 2 history obtained by merging every delivery in landing order.
 
     Equivalent to one ``scd2_merge`` per distinct ``order_col`` value, ascending,
-    each at ``as_of`` = that value, but computed in a few set-based passes:
-    per key, rows at the same landing time reduce to the greatest; a reduced
-    row opens a version when its business columns differ from the previous
-    reduced row (the open version always carries the last row's business
-    values); a version is valid until the next one opens. Rows with a null
+    each at ``as_of`` = that value: per key, rows landed at the same time reduce
+    to the greatest; a row opens a version when its business columns differ from
+    the row before; a version is valid until the next one opens. Rows with a null
     key are dropped.
 
-    No step groups all deliveries of one key: comparisons with the previous
-    row run per (key, time bucket), and the carry across buckets runs over one
-    summary row per (key, bucket). A key delivered very often is therefore
-    spread over as many tasks as it has buckets.
+    The first step combines before the shuffle, so the window over a key sees at
+    most one row per landing time, however often the key is delivered.
     """
     df = deliveries.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
     compare = compare or [c for c in business_columns(df.columns) if c not in keys]
     rest = [c for c in df.columns if c not in keys and c != order_col]
-    t = F.col(order_col)
-    steps = (df.groupBy(*keys, order_col).agg(F.max(F.struct(*rest)).alias("__r"))
-             .select(*keys, order_col, *[F.col(f"__r.{c}").alias(c) for c in rest])
-             .withColumn("__b", F.floor(F.unix_micros(t) / F.lit(bucket_seconds * 10 ** 6))))
-    in_bucket = Window.partitionBy(*keys, "__b").orderBy(t.asc_nulls_first())
-    across = Window.partitionBy(*keys).orderBy(F.col("__b").asc_nulls_first())
-
-    # Previous row's business values: inside the bucket, else the last row of the previous bucket.
-    local = steps.withColumns({f"__p_{c}": F.lag(c).over(in_bucket) for c in compare}) \
-        .withColumn("__n", F.row_number().over(in_bucket))
-    last = steps.groupBy(*keys, "__b").agg(F.max(F.struct(t.alias("__t"), *compare)).alias("__last"))
-    carry = last.select(*keys, "__b", F.lag("__last").over(across).alias("__prev"))
-    rows = local.join(carry, [*keys, "__b"], "left")
-    first_ever = (F.col("__n") == 1) & F.col("__prev").isNull()
-    opens = first_ever
-    for c in compare:
-        previous = F.when(F.col("__n") == 1, F.col(f"__prev.{c}")).otherwise(F.col(f"__p_{c}"))
-        opens = opens | (~first_ever & ~F.col(c).eqNullSafe(previous))
-    versions = rows.where(opens).select(*df.columns, "__b")
-
-    # Valid until the next version: inside the bucket, else the first version of the next bucket.
-    nxt = versions.withColumn("__next", F.lead(order_col).over(in_bucket)) \
-        .withColumn("__last_in_b", F.lead(order_col).over(in_bucket).isNull())
-    firsts = versions.groupBy(*keys, "__b").agg(F.min(t).alias("__first"))
-    following = firsts.select(*keys, "__b", F.lead("__first").over(across).alias("__next_b"))
-    hist = nxt.join(following, [*keys, "__b"], "left").withColumns({
-        "_row_hash": row_hash(business_columns(deliveries.columns)),
-        "_valid_from": t,
-        "_valid_to": F.when(F.col("__last_in_b"), F.col("__next_b")).otherwise(F.col("__next")),
-    })
-    return hist.withColumn("_is_current", F.col("_valid_to").isNull()) \
-        .select(*df.columns, "_row_hash", "_valid_from", "_valid_to", "_is_current")
+    steps = df.groupBy(*keys, order_col).agg(F.max(F.struct(*rest)).alias("__r")).select(*keys, order_col, "__r.*")
+    in_order = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first())
+    values = F.struct(*compare)
+    versions = steps.withColumn("__before", F.lag(values).over(in_order)).where(~values.eqNullSafe(F.col("__before")))
+    return versions.select(
+        *df.columns,
+        row_hash(business_columns(df.columns)).alias("_row_hash"),
+        F.col(order_col).alias("_valid_from"),
+        F.lead(order_col).over(in_order).alias("_valid_to"),
+    ).withColumn("_is_current", F.col("_valid_to").isNull())

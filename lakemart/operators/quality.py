@@ -77,8 +77,8 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 def orphan_keys(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows whose key is null or missing from the dimension (one-row count)."""
-    missing = fact.select(key).join(dim.select(key).distinct(), key, "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("long").alias("violations"))
+    missing = fact.groupBy(key).count().join(dim.select(key), key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("violations"))
 
 
 def key_violations(dim_date: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,

@@ -30,11 +30,11 @@ def read_gold(spark: SparkSession, gold_path: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def build_gold(spark: SparkSession, silver_orders: DataFrame, customer_history: DataFrame,
+def build_gold(spark: SparkSession, silver_orders: DataFrame, customers: DataFrame,
                catalog: DataFrame, gold_path: str, as_of: datetime) -> dict:
     """Rebuild every gold table from silver and register the reporting views.
 
-    * dimensions are replaced whole;
+    * dimensions are replaced whole; ``customers`` is a customer history or its current records;
     * the fact is replaced partitioned by ``date_key`` and, inside each
       partition, sorted by ``customer_id`` so customer filters skip row groups
       (rebalanced on the date, so AQE splits a hot date over several tasks);
@@ -53,7 +53,7 @@ def build_gold(spark: SparkSession, silver_orders: DataFrame, customer_history:
     _write(laid_out, f"{gold}/fact_sales", "fact_sales", counts, partition_by="date_key")
     stored_fact = read_gold(spark, gold, "fact_sales")
     _write(model.dim_date(stored_fact), f"{gold}/dim_date", "dim_date", counts)
-    _write(model.dim_customer(customer_history), f"{gold}/dim_customer", "dim_customer", counts)
+    _write(model.dim_customer(customers), f"{gold}/dim_customer", "dim_customer", counts)
     _write(model.dim_product(catalog), f"{gold}/dim_product", "dim_product", counts)
     kpi = metrics.kpi_daily(stored_fact, as_of)
     kpi = kpi.repartitionByRange(F.col("date_key").asc_nulls_first()).sortWithinPartitions("date_key")

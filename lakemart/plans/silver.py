@@ -30,14 +30,12 @@ def build_silver(spark: SparkSession, bronze: DataFrame, target_path: str, keys,
     observed = bronze.observe(before, F.count(F.lit(1)).alias("rows"))
     deduped = latest_per_key(observed, keys).observe(after, F.count(F.lit(1)).alias("rows"))
     source = with_row_hash(drop_null_keys(deduped, keys), hash_columns or business_columns(bronze.columns))
-    has_target = tables.exists(spark, target_path)
-    target = spark.read.parquet(target_path) if has_target else None
+    target = tables.read(spark, target_path) if tables.exists(spark, target_path) else None
     if scd == "1":
         merged = scd1_merge(target, source, keys)
     else:
         merged = scd2_merge(target, source, keys, as_of)
     written = Observation("silver")
-    tables.replace(spark, merged.observe(written, F.count(F.lit(1)).alias("rows")), target_path,
-                   reads_target=has_target)
+    tables.replace(spark, merged.observe(written, F.count(F.lit(1)).alias("rows")), target_path)
     return {"bronze_rows": before.get.get("rows"), "deduplicated_rows": after.get.get("rows"),
             "silver_rows": written.get.get("rows")}

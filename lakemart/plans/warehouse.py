@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.operators import merge
-from lakemart.operators.quality import enforce, fact_contract_report
+from lakemart import tables
+from lakemart.operators.dedup import latest_per_key
+from lakemart.operators.quality import drop_null_keys, enforce, fact_contract_report
 from lakemart.plans.gold import build_gold, read_gold
 from lakemart.plans.silver import build_silver
 
@@ -36,8 +37,8 @@ def bronze_to_warehouse(spark: SparkSession, bronze_orders: DataFrame, bronze_cu
     silver_path = f"{root}/silver/transactions"
     ok = attempt("silver", lambda: build_silver(spark, bronze_orders, silver_path, keys, scd_type, as_of))
     if ok:
-        history = merge.replay_history(bronze_customers, ["customer_id"])
-        ok = attempt("gold", lambda: build_gold(spark, spark.read.parquet(silver_path), history, catalog,
+        customers = latest_per_key(drop_null_keys(bronze_customers, ["customer_id"]), ["customer_id"])
+        ok = attempt("gold", lambda: build_gold(spark, tables.read(spark, silver_path), customers, catalog,
                                                  f"{root}/gold", as_of))
     if ok:
         def export_step():

@@ -44,8 +44,6 @@ CUSTOMER_FEED = T.StructType(CUSTOMER_RECORD.fields + AUDIT_FIELDS)
 
 CUSTOMER_COLUMNS = [f.name for f in CUSTOMER_RECORD.fields]
 
-VALIDITY_COLUMNS = ["_valid_from", "_valid_to", "_is_current"]
-
 FACT_COLUMNS = ["transaction_id", "date_key", "customer_id", "product_id", "quantity",
                 "unit_price", "discount", "net_revenue", "gross_revenue"]
 

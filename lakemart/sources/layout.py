@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from lakemart import tables
 
 ROWS_PER_FILE = 1_000_000
+BUCKET_BITS = 6   # a Z-order column is cut into at most 2 ** 6 buckets
 
 
 def cluster_by(df: DataFrame, column: str, files: int | None = None, tiebreak: list[str] | None = None) -> DataFrame:
@@ -29,111 +31,74 @@ def rewrite_clustered(spark: SparkSession, df: DataFrame, path: str, column: str
     cluster_by(df, column, files, tiebreak).write.mode("overwrite").parquet(path)
 
 
-def _prefix_code(c: Column, skip: int, width: int = 6) -> Column:
-    """An order-preserving 48-bit number from ``width`` bytes of a text after its first ``skip`` bytes."""
-    raw = F.substring(F.encode(F.coalesce(c.cast("string"), F.lit("")), "UTF-8"), skip + 1, width)
-    hexed = F.rpad(F.hex(raw), 2 * width, "0")
-    return F.conv(hexed, 16, 10).cast("long")
+def _bucket_starts(df: DataFrame, column: str) -> list:
+    """The least value of each of at most ``2 ** BUCKET_BITS`` buckets that hold about equally many rows.
 
+    The buckets are those of Spark's own range partitioning, so whole values are compared,
+    of any type and length.
+    """
+    ranged = df.select(column).where(F.col(column).isNotNull()).repartitionByRange(2 ** BUCKET_BITS, column)
+    starts = ranged.groupBy(F.spark_partition_id()).agg(F.min(column).alias("start")).collect()
+    return sorted(r["start"] for r in starts)
 
-def _common_prefix(a: str | None, b: str | None) -> int:
-    if a is None or b is None:
-        return 0
-    a8, b8 = a.encode("utf-8"), b.encode("utf-8")
-    n = 0
-    while n < min(len(a8), len(b8)) and a8[n] == b8[n]:
-        n += 1
-    return n
 
+def _by_bucket(column: Column, starts: list, values: list) -> Column:
+    """The entry of ``values`` for the bucket a value falls in, found by halving; null goes to the first."""
+    if len(values) == 1:
+        return F.lit(values[0]).cast("long")
+    middle = len(values) // 2
+    return F.when(column >= F.lit(starts[middle]), _by_bucket(column, starts[middle:], values[middle:])) \
+        .otherwise(_by_bucket(column, starts[:middle], values[:middle]))
 
-def z_value(df: DataFrame, columns: list[str], bits: int = 16) -> Column:
-    """Bit-interleaved Z-value of the columns, each scaled to ``bits`` bits.
 
-    Each column becomes an order-preserving number (the bytes after the prefix
-    shared by its minimum and maximum, so ids like CUST-0000000042 are told
-    apart by their digits), scaled between its min and max; the scaled values'
-    bits are interleaved with ``shiftleft``/``getbit``, all JVM-side. One small
-    aggregate pass fetches the min and max of every column.
-    """
-    stats = df.agg(*[F.min(c).cast("string").alias(f"mn{i}") for i, c in enumerate(columns)],
-                   *[F.max(c).cast("string").alias(f"mx{i}") for i, c in enumerate(columns)]).first()
-    scaled = []
-    for i, c in enumerate(columns):
-        skip = _common_prefix(stats[f"mn{i}"], stats[f"mx{i}"])
-        code = _prefix_code(F.col(c), skip)
-        lo = _prefix_code(F.lit(stats[f"mn{i}"]), skip)
-        hi = _prefix_code(F.lit(stats[f"mx{i}"]), skip)
-        span = F.greatest(hi - lo + F.lit(1), F.lit(1)).cast("double")
-        q = F.floor((code - lo).cast("double") / span * F.lit(float(1 << bits))).cast("long")
-        scaled.append(F.least(F.greatest(q, F.lit(0)), F.lit((1 << bits) - 1)))
+def z_value(df: DataFrame, columns: list[str]) -> Column:
+    """Bit-interleaved Z-value of the columns' bucket numbers."""
     z = F.lit(0).cast("long")
-    k = len(scaled)
-    for bit in range(bits):
-        for j, s in enumerate(scaled):
-            z = z.bitwiseOR(F.shiftleft(F.getbit(s, F.lit(bit)).cast("long"), bit * k + (k - 1 - j)))
+    for offset, name in enumerate(reversed(columns)):
+        starts = _bucket_starts(df, name)
+        spread = [sum((n >> bit & 1) << (bit * len(columns) + offset) for bit in range(BUCKET_BITS))
+                  for n in range(max(1, len(starts)))]
+        z = z + _by_bucket(F.col(name), starts, spread)
     return z
 
 
-def zorder_partitions(spark: SparkSession, df: DataFrame, partition_col: str, columns: list[str],
-                      files_before: dict | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rows arranged so that, per partition value, few files cover narrow ranges of ``columns``.
+def zorder_partitions(df: DataFrame, partition_col: str, columns: list[str],
+                      rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rows of a stored table arranged so that, per partition value, few files cover narrow
+    ranges of ``columns``.
 
-    Each partition gets ``min(files before, ceil(rows / rows_per_file))`` files,
-    at least one: its rows are cut into that many slices of the Z-value and
-    every slice is sorted by it. The partition column is never part of the key.
+    Each partition gets ``ceil(rows / rows_per_file)`` files, but no more than it has: its
+    rows are cut, in order of the Z-value, into that many slices of about equal row counts.
     """
     if partition_col in columns:
         raise ValueError("the partition column cannot be a Z-order column")
-    z = z_value(df, columns)
-    withz = df.withColumn("__z", z)
-    sizes = withz.groupBy(partition_col).agg(F.count(F.lit(1)).alias("__rows"))
-    target = F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_file)).cast("long"))
-    if files_before:
-        before = spark.createDataFrame([(k, int(v)) for k, v in files_before.items()],
-                                       f"__value {dict(df.dtypes)[partition_col]}, __before long")
-        sizes = sizes.join(F.broadcast(before), sizes[partition_col].eqNullSafe(before["__value"]), "left")
-        target = F.least(target, F.coalesce(F.col("__before"), target))
-    sizes = sizes.select(partition_col, target.alias("__files"))
-    # One row per partition value: bounded by the table's folder count, so broadcast.
-    sizes = sizes.withColumnRenamed(partition_col, "__part")
-    sliced = withz.join(F.broadcast(sizes), withz[partition_col].eqNullSafe(F.col("__part"))).drop("__part")
-    slice_of = F.floor(F.col("__z").cast("double") / F.lit(float(1 << (16 * len(columns)))) * F.col("__files"))
-    sliced = sliced.withColumn("__slice", slice_of.cast("long"))
-    return sliced.repartition(partition_col, "__slice").sortWithinPartitions(partition_col, "__z") \
-        .drop("__z", "__files", "__slice")
-
-
-def files_per_partition(df: DataFrame, partition_col: str) -> dict:
-    """Data files per partition value of a partitioned table, from its file listing."""
-    from urllib.parse import unquote
-    counts: dict = {}
-    for f in df.inputFiles():
-        part = [p for p in f.split("/") if p.startswith(partition_col + "=")]
-        if not part:
-            continue
-        value = unquote(part[-1].split("=", 1)[1])
-        counts[value] = counts.get(value, 0) + 1
-    return counts
+    part = F.col(partition_col)
+    files = (df.select(part.alias("__of"), F.input_file_name().alias("__file"))
+             .groupBy("__of").agg(F.count_distinct("__file").alias("__before")))
+    placed = df.withColumn("__z", z_value(df, columns))
+    # Rows per Z-value: a partition has at most 2 ** (BUCKET_BITS * columns) of them.
+    whole = Window.partitionBy("__part")
+    cells = (placed.groupBy(part.alias("__part"), "__z").agg(F.count(F.lit(1)).alias("__n"))
+             .withColumns({"__rows": F.sum("__n").over(whole), "__upto": F.sum("__n").over(whole.orderBy("__z"))}))
+    counted = cells.join(files, F.col("__part").eqNullSafe(F.col("__of")))
+    wanted = F.least(F.ceil(F.col("__rows") / rows_per_file), F.col("__before"))
+    middle = F.col("__upto") - F.col("__n") / 2
+    slices = counted.withColumn("__slice", F.floor(middle * wanted / F.col("__rows")))
+    # Broadcast: at most one number per file written, and none for a partition that becomes one file.
+    cuts = (slices.where("__slice > 0").groupBy("__part", "__slice").agg(F.min("__z").alias("__from"))
+            .groupBy("__part").agg(F.collect_list("__from").alias("__cuts")))
+    sliced = placed.join(F.broadcast(cuts), part.eqNullSafe(F.col("__part")), "left").withColumn(
+        "__slice", F.size(F.filter(F.coalesce("__cuts", F.array().cast("array<long>")), lambda cut: cut <= F.col("__z"))))
+    return sliced.repartition(partition_col, "__slice").sortWithinPartitions(partition_col, "__slice", "__z") \
+        .select(*df.columns)
 
 
 def rewrite_zordered(spark: SparkSession, path: str, partition_col: str, columns: list[str],
                      rows_per_file: int = ROWS_PER_FILE) -> None:
     """Compact each partition of the table at ``path`` and Z-order it on ``columns``, in place.
 
-    Rows are unchanged; no partition gets more files than it had. The new
-    layout is materialised with a reliable checkpoint before the old files are
-    replaced, since the plan reads the table it overwrites.
+    The table is one kept by ``tables.replace``. Rows are unchanged; no partition gets more
+    files than it had.
     """
-    from lakemart.session import storage_root
-    df = spark.read.parquet(path)
-    before = files_per_partition(df, partition_col)
-    typed_before = None
-    if before:
-        probe = spark.createDataFrame([(k,) for k in before], "v string").select(
-            F.when(F.col("v") == "__HIVE_DEFAULT_PARTITION__", None).otherwise(F.col("v"))
-            .cast(dict(df.dtypes)[partition_col]).alias("v")).collect()
-        typed_before = {row["v"]: n for row, n in zip(probe, before.values())}
-    arranged = zorder_partitions(spark, df, partition_col, columns, typed_before, rows_per_file)
-    storage_root(spark)
-    arranged = arranged.checkpoint(eager=True)
-    arranged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    arranged = zorder_partitions(tables.read(spark, path), partition_col, columns, rows_per_file)
+    tables.replace(spark, arranged, path, partition_by=partition_col)

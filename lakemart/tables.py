@@ -1,10 +1,14 @@
-"""Locating and replacing the Parquet tables of a landing folder or a layer."""
+"""Locating the Parquet tables of a landing folder, and replacing tables that a merge reads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from lakemart.session import storage_root
+# A replaceable table keeps its rows in one of two folders and the name of that folder in a
+# small file. The leading underscore hides all three from a reader of the whole table folder.
+VERSIONS = ("_a", "_b")
+POINTER = "_current"
 
 
 def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -12,26 +16,62 @@ def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def replace(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,
-            reads_target: bool = False) -> None:
-    """Overwrite the Parquet table at ``path`` with ``df``.
+def _current(spark: SparkSession, path: str) -> str | None:
+    """The folder name of the version that readers see, or None when there is no table."""
+    jvm = spark.sparkContext._jvm
+    pointer = jvm.org.apache.hadoop.fs.Path(path, POINTER)
+    fs = pointer.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(pointer):
+        return None
+    stream = fs.open(pointer)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
 
-    When ``df`` is computed from the table it replaces (a merge), its lineage is
-    first cut with a reliable checkpoint in the shared checkpoint folder, since
-    Spark cannot overwrite a path its own plan still reads.
-    """
-    if reads_target:
-        storage_root(spark)
-        df = df.checkpoint(eager=True)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+
+def _switch(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``version`` the one that readers see, in one rename."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pointer, new = (jvm.org.apache.hadoop.fs.Path(path, name) for name in (POINTER, POINTER + version))
+    fs = pointer.getFileSystem(conf)
+    stream = fs.create(new, True)
+    stream.writeUTF(version)
+    stream.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+        fs.makeQualified(new), fs.makeQualified(pointer), overwrite)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath.suffix("/_SUCCESS")) if fs.exists(hpath) else False
+    """True when ``replace`` has completed a table at ``path``."""
+    return _current(spark, path) is not None
+
+
+def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current version of a table written by ``replace``."""
+    version = _current(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no table at {path}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{path.rstrip('/')}/{version}")
+
+
+def replace(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` once as the new version of the table at ``path``, then switch readers to it.
+
+    ``df`` may be computed from the table itself. A write that fails leaves the old version
+    in place. The next replacement writes over the version before the current one, so a
+    table takes twice its size and a reader has one whole replacement to finish.
+    One writer at a time.
+    """
+    current = _current(spark, path)
+    version = VERSIONS[1] if current == VERSIONS[0] else VERSIONS[0]
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{path.rstrip('/')}/{version}")
+    _switch(spark, path, version)

@@ -298,7 +298,7 @@ def test_top_customers_with_unknown_keeps_strangers(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_replay_history_is_bucket_independent(spark, seed):
+def test_replay_history_of_frequent_deliveries_matches_merges(spark, seed):
     from datetime import timedelta
     rng = random.Random(seed)
     base = datetime(2024, 5, 1, 10, 0, 0)
@@ -310,9 +310,8 @@ def test_replay_history_is_bucket_independent(spark, seed):
                        ts, f"b{i}"))
     feed = _customers(spark, rows)
     brute = sorted(map(tuple, _replay_by_merges(spark, feed).collect()), key=str)
-    for seconds in (1, 60, 3600):
-        fast = merge.replay_history(feed, ["customer_id"], bucket_seconds=seconds)
-        assert sorted(map(tuple, fast.collect()), key=str) == brute
+    fast = merge.replay_history(feed, ["customer_id"])
+    assert sorted(map(tuple, fast.collect()), key=str) == brute
 
 
 @pytest.mark.parametrize("seed", [3, 4])
@@ -343,7 +342,6 @@ def test_revenue_asof_matches_brute_force(spark, seed):
         expected[key] += net
         counts[key] += 1
     df = spark.createDataFrame(sales, "customer_id string, date date, net decimal(38,6)")
-    for seconds in (1, 3600, 86400 * 40):
-        got = {(r.month, r.segment): (r.total_revenue, r.total_transactions)
-               for r in history.revenue_by_segment_asof(df, hist, bucket_seconds=seconds).collect()}
-        assert got == {k: (v.quantize(Decimal("0.01")), counts[k]) for k, v in expected.items()}
+    got = {(r.month, r.segment): (r.total_revenue, r.total_transactions)
+           for r in history.revenue_by_segment_asof(df, hist).collect()}
+    assert got == {k: (v.quantize(Decimal("0.01")), counts[k]) for k, v in expected.items()}

@@ -65,33 +65,69 @@ def test_cluster_by_date_gives_disjoint_file_ranges(spark, scratch):
     assert Counter(map(tuple, spark.read.parquet(path).collect())) == Counter(map(tuple, fact.collect()))
 
 
+def _rows_per_file(path):
+    """Per partition folder of a replaceable table: each current file's customers and products."""
+    version = {"a": "_a", "b": "_b"}[open(f"{path}/_current", "rb").read()[-1:].decode()]
+    out = {}
+    for f in _files(f"{path}/{version}"):
+        out.setdefault(os.path.basename(os.path.dirname(f)), []).append(
+            (_column(f, "customer_id"), _column(f, "product_id")))
+    return out
+
+
 def test_zorder_keeps_rows_and_never_adds_files(spark, scratch):
     fact = _fact(spark)
     path = f"{scratch}/z"
     # several files per partition before the rewrite
-    fact.repartition(4).write.partitionBy("date_key").parquet(path)
-    def per_partition(p):
-        out = {}
-        for f in _files(p):
-            part = os.path.basename(os.path.dirname(f))
-            out.setdefault(part, []).append(f)
-        return out
-    before = per_partition(path)
-    distinct_before = sum(len(set(_column(f, "customer_id")))
-                          for fs in before.values() for f in fs)
+    tables.replace(spark, fact.repartition(4), path, partition_by="date_key")
+    before = _rows_per_file(path)
     layout.rewrite_zordered(spark, path, "date_key", ["customer_id", "product_id"])
-    after = per_partition(path)
-    assert all(len(after[k]) <= len(before[k]) for k in after)
-    distinct_after = sum(len(set(_column(f, "customer_id")))
-                         for fs in after.values() for f in fs)
-    assert distinct_after <= distinct_before
-    got = Counter(map(tuple, spark.read.parquet(path).select(*fact.columns).collect()))
+    after = _rows_per_file(path)
+    assert all(len(after[k]) <= len(before[k]) for k in before)
+    customers = lambda files: sum(len(set(c)) for fs in files.values() for c, _ in fs)
+    assert customers(after) <= customers(before)
+    got = Counter(map(tuple, tables.read(spark, path).select(*fact.columns).collect()))
     assert got == Counter(map(tuple, fact.collect()))
 
 
+def test_zorder_cuts_a_large_partition_into_equal_files_of_narrow_ranges(spark, scratch):
+    # made-up sales of one day: ids with a long common prefix and long distinguishing parts
+    sale = F.xxhash64("id")
+    rows = spark.range(20000).select(
+        F.lit("2024-01-01").cast("date").alias("date_key"),
+        F.format_string("CUSTOMER-%012d", F.pmod(sale, F.lit(1000))).alias("customer_id"),
+        F.format_string("PRODUCT-%012d", F.pmod(F.shiftright(sale, 20), F.lit(1000))).alias("product_id"))
+    path = f"{scratch}/day"
+    tables.replace(spark, rows.repartition(8), path, partition_by="date_key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        layout.rewrite_zordered(spark, path, "date_key", ["customer_id", "product_id"], rows_per_file=5000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    (files,) = _rows_per_file(path).values()
+    assert len(files) == 4
+    for customers, products in files:
+        assert 4000 < len(customers) < 6000
+        assert len(set(customers)) < 600 and len(set(products)) < 600   # of 1000 each
+
+
+def test_a_failed_replacement_leaves_the_table(spark, scratch):
+    path = f"{scratch}/t"
+    for n in (1, 2, 3):
+        tables.replace(spark, spark.range(n), path)
+    broken = tables.read(spark, path).withColumn("id", F.when(F.col("id") == 2, F.raise_error("stop")).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="stop"):
+        tables.replace(spark, broken, path)
+    assert tables.read(spark, path).count() == 3
+    tables.replace(spark, tables.read(spark, path).where("id > 0"), path)
+    assert sorted(r.id for r in tables.read(spark, path).collect()) == [1, 2]
+
+
 def test_zorder_rejects_partition_column(spark):
     with pytest.raises(ValueError):
-        layout.zorder_partitions(spark, _fact(spark), "date_key", ["date_key", "customer_id"])
+        layout.zorder_partitions(_fact(spark), "date_key", ["date_key", "customer_id"])
 
 
 def test_evolving_append_refuses_conflicts_before_writing(spark, scratch):
