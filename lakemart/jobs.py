@@ -437,15 +437,22 @@ def top_customers_with_unknown(spark: SparkSession, folder: str) -> DataFrame:
     return serving.top_customers_with_unknown(_fact(spark, folder), _dim_customer(spark, folder), TOP_N)
 
 
+def _stored_gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five gold tables, each replaced and read back; dates and KPIs come from the stored fact."""
+    fact = fact_sales(spark, folder)
+    return {
+        "dim_date": _replace_gold(spark, "dim_date", model.dim_date(fact)),
+        "dim_customer": dim_customer(spark, folder),
+        "dim_product": dim_product(spark, folder),
+        "fact_sales": fact,
+        "kpi_daily_summary": _replace_gold(spark, "kpi_daily_summary", metrics.kpi_daily(fact, AS_OF)),
+    }
+
+
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Duplicate primary keys and orphan foreign keys of the star schema, written as an audit table."""
-    gold = run_folder(spark, "gold")
-    gold_plan.build_gold(spark, _silver(spark, folder), _current_customers(spark, folder), _catalog(spark, folder),
-                         gold, AS_OF)
-    stored = [gold_plan.read_gold(spark, gold, name) for name in gold_plan.GOLD_TABLES]
-    report = quality.key_violations(*stored)
-    path = run_folder(spark, "audit") + "/key_violations"
-    report.write.mode("overwrite").parquet(path)
+    """Duplicate primary keys and orphan foreign keys of the stored star schema, written as an audit table."""
+    path = lake_folder(spark, "audit") + "/key_violations"
+    quality.key_violations(*_stored_gold(spark, folder).values()).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -464,22 +471,20 @@ def enforce_gold_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of every stage of a run from bronze to gold, as observed while its tables were written."""
-    lake = run_folder(spark, "lake")
-    orders_at, customers_at = f"{lake}/silver/transactions", f"{lake}/silver/customers"
-    orders = silver_plan.build_silver(spark, _orders(spark, folder), orders_at, ["transaction_id"], "1")
-    customers = silver_plan.build_silver(spark, _customers(spark, folder), customers_at, ["customer_id"], "1")
-    gold = gold_plan.build_gold(spark, tables.read(spark, orders_at), tables.read(spark, customers_at),
-                                _catalog(spark, folder), f"{lake}/gold", AS_OF)
+    """Row counts of every stage of a run from bronze to gold, taken from the tables it writes."""
+    silver = run_folder(spark, "silver")
+    orders = silver_plan.build_silver(spark, _orders(spark, folder), f"{silver}/transactions", ["transaction_id"])
+    customers = silver_plan.build_silver(spark, _customers(spark, folder), f"{silver}/customers", ["customer_id"])
     counts = {
         "bronze_orders": orders["bronze_rows"],
         "orders_deduplicated": orders["deduplicated_rows"],
         "silver_orders": orders["silver_rows"],
         "bronze_customers": customers["bronze_rows"],
         "silver_customers": customers["silver_rows"],
-    } | gold
-    path = f"{lake}/audit/stage_row_counts"
-    spark.createDataFrame(list(counts.items()), "stage string, row_count bigint").write.parquet(path)
+    } | {name: table.count() for name, table in _stored_gold(spark, folder).items()}
+    path = lake_folder(spark, "audit") + "/stage_row_counts"
+    spark.createDataFrame(list(counts.items()), "stage string, row_count bigint") \
+        .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

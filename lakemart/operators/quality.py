@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from lakemart.functions.hashing import with_row_hash
 from lakemart.operators.dedup import latest_per_key
+from lakemart.schemas import WAREHOUSE
 
 
 class ContractViolation(Exception):
@@ -31,34 +32,58 @@ def clean(df: DataFrame, keys: list[str], hash_columns: list[str] | None = None)
     return with_row_hash(latest_per_key(drop_null_keys(df, keys), keys), hash_columns)
 
 
-# Gold fact contract: NOT NULL columns, VARCHAR(50) keys, DECIMAL(14,2) revenues.
-FACT_NOT_NULL = ["transaction_id", "date_key", "customer_id", "product_id", "quantity",
-                 "unit_price", "net_revenue", "gross_revenue"]
-FACT_MAX_LENGTH_50 = ["transaction_id", "customer_id", "product_id"]
-FACT_DECIMAL_14_2 = ["net_revenue", "gross_revenue"]
+def _with_defaults(df: DataFrame, table: str) -> DataFrame:
+    """The table with the warehouse's default in place of a missing ``discount`` or ``_computed_at``."""
+    defaults = {"discount": F.lit(0).cast("decimal(5,4)"), "_computed_at": F.current_timestamp()}
+    return df.withColumns({name: value for name, value in defaults.items()
+                           if name in WAREHOUSE[table].names and name not in df.columns})
+
+
+def _contract_checks(df: DataFrame, table: str) -> list[tuple]:
+    """(rule, column, condition of a violation) of every rule that the columns' own types don't ensure."""
+    checks = []
+    for field in WAREHOUSE[table]:
+        value, declared, given = F.col(field.name), field.dataType, df.schema[field.name].dataType
+        if not field.nullable:
+            checks.append(("not_null", field.name, value.isNull()))
+        if isinstance(declared, T.VarcharType):
+            checks.append((f"max_length_{declared.length}", field.name, F.length(value) > declared.length))
+        elif isinstance(declared, T.DecimalType) and given != declared:
+            whole_digits = declared.precision - declared.scale
+            checks.append((f"fits_{declared.precision}_{declared.scale}", field.name,
+                           F.abs(F.round(value, declared.scale)) >= F.lit(10 ** whole_digits)))
+        elif isinstance(declared, T.IntegerType) and given != declared:
+            checks.append(("fits_int", field.name, F.abs(value) >= F.lit(2 ** 31)))
+    return checks
+
+
+def contract_report(df: DataFrame, table: str) -> DataFrame:
+    """Violation counts per rule and column of one of the warehouse's tables, in one pass.
+
+    Rules: ``not_null`` (nulls), ``max_length_<n>`` (longer texts), ``fits_<p>_<s>``
+    (values that, rounded to s digits, need more than p in all) and ``fits_int``.
+    """
+    df = _with_defaults(df, table)
+    checks = _contract_checks(df, table)
+    counts = df.agg(*[F.count_if(F.coalesce(broken, F.lit(False))).alias(f"v{i}")
+                      for i, (_, _, broken) in enumerate(checks)])
+    stack = ", ".join(f"'{rule}', '{column}', v{i}" for i, (rule, column, _) in enumerate(checks))
+    return counts.selectExpr(f"stack({len(checks)}, {stack}) as (rule, column, violations)")
 
 
 def fact_contract_report(fact: DataFrame) -> DataFrame:
-    """Violation counts per rule and column over the whole fact, in one pass.
+    """Violation counts per rule and column over the whole sales fact."""
+    return contract_report(fact, "fact_sales")
 
-    Rules: ``not_null`` (nulls), ``max_length_50`` (longer texts) and
-    ``fits_14_2`` (values that, rounded to cents, need more than 12 integer
-    digits). A missing ``discount`` column would be filled with its default 0.
+
+def warehouse_rows(df: DataFrame, table: str) -> DataFrame:
+    """The table as the warehouse declares it: defaults filled in and types cast, money rounded to cents.
+
+    Raises ContractViolation, with the report, when any row breaks the declaration.
     """
-    if "discount" not in fact.columns:
-        fact = fact.withColumn("discount", F.lit(0).cast("decimal(5,4)"))
-    checks = []
-    for c in FACT_NOT_NULL:
-        checks.append(("not_null", c, F.col(c).isNull()))
-    for c in FACT_MAX_LENGTH_50:
-        checks.append(("max_length_50", c, F.length(F.col(c)) > 50))
-    for c in FACT_DECIMAL_14_2:
-        checks.append(("fits_14_2", c, F.abs(F.round(F.col(c), 2)) >= F.lit(10 ** 12)))
-    counts = fact.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"v{i}")
-                        for i, (_, _, cond) in enumerate(checks)])
-    stack = ", ".join(f"'{rule}', '{col}', v{i}" for i, (rule, col, _) in enumerate(checks))
-    return counts.selectExpr(f"stack({len(checks)}, {stack}) as (rule, column, violations)") \
-        .select("rule", "column", F.col("violations").cast("long"))
+    enforce([r.asDict() for r in contract_report(df, table).collect()])
+    stored = lambda kind: "string" if isinstance(kind, T.VarcharType) else kind
+    return _with_defaults(df, table).select(*[F.col(f.name).cast(stored(f.dataType)) for f in WAREHOUSE[table]])
 
 
 def enforce(report_rows: list) -> None:

@@ -72,13 +72,15 @@ def top_customers(fact: DataFrame, customers: DataFrame, limit: int = 10) -> Dat
 def top_customers_with_unknown(fact: DataFrame, customers: DataFrame, limit: int = 10) -> DataFrame:
     """All buying customers ranked on unrounded revenue, then looked up; unknown ones get empty labels.
 
-    The lookup joins at most ``limit`` rows, so that side is broadcast.
+    The customers are first reduced to the ranked ones. Both sides of the lookup then have
+    at most ``limit`` rows, so they are broadcast.
     """
     _check_limit(limit)
     order = [F.col("__net").desc_nulls_last(), F.col("customer_id")]
     top = _customer_totals(fact).orderBy(*order).limit(limit)
-    labels = customers.select("customer_id", "customer_name", "segment")
-    joined = labels.join(F.broadcast(top), "customer_id", "right")
+    labels = customers.select("customer_id", "customer_name", "segment") \
+        .join(F.broadcast(top.select("customer_id")), "customer_id", "left_semi")
+    joined = top.join(F.broadcast(labels), "customer_id", "left")
     return joined.orderBy(*order).select(
         "customer_id", F.coalesce("customer_name", F.lit("")).alias("customer_name"),
         F.coalesce("segment", F.lit("")).alias("segment"),

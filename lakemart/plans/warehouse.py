@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemart import tables
 from lakemart.operators.dedup import latest_per_key
-from lakemart.operators.quality import drop_null_keys, enforce, fact_contract_report
-from lakemart.plans.gold import build_gold, read_gold
+from lakemart.operators.quality import drop_null_keys, warehouse_rows
+from lakemart.plans.gold import GOLD_TABLES, build_gold, read_gold
 from lakemart.plans.silver import build_silver
 
 
@@ -18,9 +18,9 @@ def bronze_to_warehouse(spark: SparkSession, bronze_orders: DataFrame, bronze_cu
                         export=None) -> DataFrame:
     """Run silver (orders), gold and export in order, stopping at the first failed stage.
 
-    ``export(fact)`` loads the checked gold fact into the warehouse; without
-    one the stage checks the warehouse contract only. Returns one row per
-    stage attempted: stage, status and detail.
+    ``export(table, rows)`` loads one gold table into the warehouse, called once all of
+    them meet the warehouse's declarations; without one the stage only checks these.
+    Returns one row per stage attempted: stage, status and detail.
     """
     root = root.rstrip("/")
     stages = []
@@ -42,10 +42,10 @@ def bronze_to_warehouse(spark: SparkSession, bronze_orders: DataFrame, bronze_cu
                                                  f"{root}/gold", as_of))
     if ok:
         def export_step():
-            fact = read_gold(spark, f"{root}/gold", "fact_sales")
-            enforce([r.asDict() for r in fact_contract_report(fact).collect()])
+            checked = {name: warehouse_rows(read_gold(spark, f"{root}/gold", name), name) for name in GOLD_TABLES}
             if export is not None:
-                export(fact)
+                for name, rows in checked.items():
+                    export(name, rows)
             return "exported" if export is not None else "contract checked; no warehouse configured"
         attempt("export", export_step)
     return spark.createDataFrame(stages, "stage string, status string, detail string")

@@ -50,16 +50,37 @@ FACT_COLUMNS = ["transaction_id", "date_key", "customer_id", "product_id", "quan
 KPI_COLUMNS = ["date_key", "total_transactions", "unique_customers", "total_revenue",
                "avg_order_value", "total_discounts", "_computed_at"]
 
-# Declared string lengths of the warehouse tables (VARCHAR(n)).
-WAREHOUSE_LENGTHS = {
-    "dim_customer": {"customer_id": 50, "customer_name": 200, "segment": 50, "region": 50,
-                     "city": 100, "state": 100, "country": 100},
-    "dim_product": {"product_id": 50, "product_name": 200, "category": 100,
-                    "sub_category": 100, "brand": 100},
-    "dim_date": {"month_name": 20},
-    "fact_sales": {"transaction_id": 50, "customer_id": 50, "product_id": 50},
+def _declared(required: dict, optional: dict) -> T.StructType:
+    return T.StructType([T.StructField(name, kind, nullable=False) for name, kind in required.items()]
+                        + [T.StructField(name, kind) for name, kind in optional.items()])
+
+
+_CENTS = T.DecimalType(14, 2)
+
+# The warehouse's tables: columns that must have a value, then those that may be null.
+WAREHOUSE = {
+    "dim_date": _declared({
+        "date_key": T.DateType(), "year": T.IntegerType(), "month": T.IntegerType(), "day_of_week": T.IntegerType(),
+        "month_name": T.VarcharType(20), "quarter": T.IntegerType(), "is_weekend": T.BooleanType()}, {}),
+    "dim_customer": _declared({"customer_id": T.VarcharType(50)}, {
+        "customer_name": T.VarcharType(200), "segment": T.VarcharType(50), "region": T.VarcharType(50),
+        "city": T.VarcharType(100), "state": T.VarcharType(100), "country": T.VarcharType(100)}),
+    "dim_product": _declared({"product_id": T.VarcharType(50)}, {
+        "product_name": T.VarcharType(200), "category": T.VarcharType(100), "sub_category": T.VarcharType(100),
+        "brand": T.VarcharType(100)}),
+    "fact_sales": _declared({
+        "transaction_id": T.VarcharType(50), "date_key": T.DateType(), "customer_id": T.VarcharType(50),
+        "product_id": T.VarcharType(50), "quantity": T.IntegerType(), "unit_price": T.DecimalType(12, 2),
+        "net_revenue": _CENTS, "gross_revenue": _CENTS}, {"discount": T.DecimalType(5, 4)}),
+    "kpi_daily_summary": _declared({"date_key": T.DateType()}, {
+        "total_transactions": T.IntegerType(), "unique_customers": T.IntegerType(), "total_revenue": _CENTS,
+        "avg_order_value": _CENTS, "total_discounts": _CENTS, "_computed_at": T.TimestampType()}),
 }
 
+# Declared text lengths of the warehouse's tables.
+WAREHOUSE_LENGTHS = {table: {f.name: f.dataType.length for f in declared if isinstance(f.dataType, T.VarcharType)}
+                     for table, declared in WAREHOUSE.items()}
+
 
 def business_columns(columns: list[str]) -> list[str]:
     """Columns that carry business meaning: those not starting with an underscore."""

@@ -20,7 +20,7 @@ def test_bronze_to_warehouse_stops_at_the_contract(spark, scratch):
     stages = bronze_to_warehouse(spark, tables.landed(spark, folder, "order_feed"),
                                  tables.landed(spark, folder, "customer_feed"),
                                  tables.landed(spark, folder, "product_catalog"), scratch,
-                                 ["transaction_id"], "1", datetime(2025, 1, 1), export=exported.append).collect()
+                                 ["transaction_id"], "1", datetime(2025, 1, 1), export=lambda *load: exported.append(load)).collect()
     status = {r.stage: r.status for r in stages}
     assert status == {"silver": "succeeded", "gold": "succeeded", "export": "failed"}
     assert "ContractViolation" in [r.detail for r in stages if r.stage == "export"][0]

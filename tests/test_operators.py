@@ -283,6 +283,22 @@ def test_fact_contract_report_and_enforce(spark):
         quality.enforce([{"rule": k[0], "column": k[1], "violations": v} for k, v in report.items()])
 
 
+def test_warehouse_rows_cast_fill_defaults_and_refuse(spark):
+    kpis = spark.createDataFrame([(date(2024, 1, 1), 3, 2, Decimal("10.005"), Decimal("3.3"), None)],
+                                 "date_key date, total_transactions long, unique_customers long, "
+                                 "total_revenue decimal(38,6), avg_order_value decimal(38,6), total_discounts decimal(38,6)")
+    row = quality.warehouse_rows(kpis, "kpi_daily_summary").first()
+    assert row.total_revenue == Decimal("10.01") and row.total_discounts is None and row._computed_at is not None
+    too_many = kpis.withColumn("total_transactions", F.lit(2 ** 31))
+    with pytest.raises(quality.ContractViolation, match="fits_int.total_transactions.=1"):
+        quality.warehouse_rows(too_many, "kpi_daily_summary")
+    products = spark.createDataFrame([("p" * 51, None, None, None, None), (None, "x", None, None, None)],
+                                     "product_id string, product_name string, category string, sub_category string, "
+                                     "brand string")
+    found = {(r.rule, r.column): r.violations for r in quality.contract_report(products, "dim_product").collect()}
+    assert found[("not_null", "product_id")] == found[("max_length_50", "product_id")] == 1
+
+
 def test_top_customers_with_unknown_keeps_strangers(spark):
     fact = spark.createDataFrame([("t1", None, "c1", Decimal("5")), ("t2", None, "zz", Decimal("9")),
                                   ("t3", None, None, Decimal("99")), ("t4", None, "c2", Decimal("5"))], FACT)
