@@ -24,6 +24,7 @@ from lakemart.operators.dedup import latest_per_key
 from lakemart.plans import gold as gold_plan
 from lakemart.plans import ingest as ingest_plan
 from lakemart.plans import silver as silver_plan
+from lakemart.plans import warehouse, withdrawal
 from lakemart.session import lake_folder, run_folder
 from lakemart.sources import extract, layout, readers, writers
 from lakemart.schemas import AUDIT_COLUMNS, CUSTOMER_COLUMNS, FACT_COLUMNS, FACT_SALES
@@ -233,6 +234,16 @@ def build_silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read(spark, path)
 
 
+def withdraw_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver transactions after the largest landed batch was taken back from bronze, silver and gold."""
+    feed, lake = _orders(spark, folder), run_folder(spark, "lake")
+    withdrawal.build_order_tables(spark, feed, lake, FIRST_RUN)
+    largest = feed.groupBy("_batch_id").count().orderBy(F.desc("count"), "_batch_id").first()
+    if largest is not None:
+        withdrawal.withdraw_batch(spark, lake, largest["_batch_id"], SECOND_RUN)
+    return tables.read(spark, f"{lake}/silver/transactions")
+
+
 def replay_customer_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The full type 2 customer history, every delivery merged in landing order."""
     return _history(spark, folder)
@@ -402,6 +413,16 @@ def customer_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.customer_purchase_summary(_silver(spark, folder))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers won in each month keep buying, and what they spend."""
+    return metrics.cohort_retention(_fact(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance."""
+    return metrics.products_bought_together(_silver(spark, folder))
+
+
 def approx_unique_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per day and over the whole period."""
     return metrics.approx_unique_customers_daily(_fact(spark, folder))
@@ -470,6 +491,11 @@ def enforce_gold_schema(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def apply_warehouse_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per column of the five gold tables; those without any are stored ready for loading."""
+    return warehouse.release_tables(spark, _stored_gold(spark, folder), lake_folder(spark, "warehouse"))
+
+
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of every stage of a run from bronze to gold, taken from the tables it writes."""
     silver = run_folder(spark, "silver")
@@ -500,10 +526,10 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Silver orders, then gold, then the warehouse contract check before export; one row per
     stage with its status, stopping at the first failed stage."""
-    from lakemart.plans.warehouse import bronze_to_warehouse as run
     root = run_folder(spark, "lake")
-    return run(spark, _orders(spark, folder), _customers(spark, folder), _catalog(spark, folder), root,
-               ["transaction_id"], "1", AS_OF)
+    return warehouse.bronze_to_warehouse(
+        spark, _orders(spark, folder), _customers(spark, folder), _catalog(spark, folder), root,
+        ["transaction_id"], "1", AS_OF)
 
 
 # ---------------------------------------------------------------- storage layouts

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the gold, reporting and serving queries return, over the
 landed tables registered as views under their names. Used to test the Spark jobs."""
 
-from lakemart.operators.silver_sql import CUSTOMER_HISTORY, DEDUP_LATEST_CUSTOMERS, ORDER_LINE_LATEST_FIRST
+from lakemart.operators.silver_sql import CLEAN_ORDERS, CUSTOMER_HISTORY, DEDUP_LATEST_CUSTOMERS, ORDER_LINE_LATEST_FIRST
 
 SILVER = f"""(SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {ORDER_LINE_LATEST_FIRST}) AS rn
@@ -269,3 +269,63 @@ SELECT e.date_key, e.total_revenue AS exact_revenue, b.total_revenue AS booked_r
        e.total_discounts AS exact_discounts, b.total_discounts AS booked_discounts
 FROM e JOIN b ON e.date_key IS NOT DISTINCT FROM b.date_key
 WHERE e.total_revenue IS DISTINCT FROM b.total_revenue OR e.total_discounts IS DISTINCT FROM b.total_discounts"""
+
+COHORT_RETENTION = f"""
+WITH sales AS (
+  SELECT customer_id, date_trunc('month', date_key)::DATE AS month, net_revenue
+  FROM {FACT} WHERE date_key IS NOT NULL AND customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS cohort_month FROM sales GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, datediff('month', cohort_month, month)::INT AS months_since,
+       count(DISTINCT customer_id) AS customers, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) / any_value(cohort_size) AS retention, round(sum(net_revenue), 2) AS revenue
+FROM sales JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH held AS (SELECT DISTINCT order_id, product_id FROM {SILVER} WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+orders AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN orders a ON a.product_id = product_a JOIN orders b ON b.product_id = product_b"""
+
+# Silver order lines without the batch that delivered most rows.
+WITHOUT_LARGEST_BATCH = CLEAN_ORDERS.replace("FROM order_feed", """FROM order_feed WHERE _batch_id <> (
+  SELECT _batch_id FROM order_feed GROUP BY _batch_id ORDER BY count(*) DESC, _batch_id LIMIT 1)""")
+
+
+def _column_violations(table: str, rows: str, required: str, texts: str = "", decimals: str = "") -> str:
+    """Violations per column of a table: ``texts`` as name:length, ``decimals`` as name:integer digits:scale."""
+    longest = dict(t.split(":") for t in texts.split())
+    digits = {name: (whole, scale) for name, whole, scale in (d.split(":") for d in decimals.split())}
+    free = [n for n in [*longest, *digits] if n not in required.split()]
+    selects = []
+    for name in required.split() + free + (["_computed_at", "total_transactions", "unique_customers"]
+                                           if table == "kpi_daily_summary" else []):
+        size = (f"length({name}) > {longest[name]}" if name in longest else
+                f"abs(round({name}, {digits[name][1]})) >= 1{'0' * int(digits[name][0])}" if name in digits else "false")
+        missing = f"{name} IS NULL" if name in required.split() else "false"
+        selects.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+                       f"count(*) FILTER ({missing}) AS null_violations, count(*) FILTER ({size}) AS size_violations "
+                       f"FROM ({rows})")
+    return " UNION ALL ".join(selects)
+
+
+WAREHOUSE_VIOLATIONS = "SELECT *, sum(null_violations + size_violations) OVER (PARTITION BY table_name) = 0 AS accepted " \
+    "FROM (" + " UNION ALL ".join([
+        _column_violations("dim_date", DIM_DATE, "date_key year month day_of_week month_name quarter is_weekend",
+                           "month_name:20"),
+        _column_violations("dim_customer", DIM_CUSTOMER, "customer_id",
+                           "customer_id:50 customer_name:200 segment:50 region:50 city:100 state:100 country:100"),
+        _column_violations("dim_product", DIM_PRODUCT, "product_id",
+                           "product_id:50 product_name:200 category:100 sub_category:100 brand:100"),
+        _column_violations("fact_sales", FACT_SALES,
+                           "transaction_id date_key customer_id product_id quantity unit_price net_revenue gross_revenue",
+                           "transaction_id:50 customer_id:50 product_id:50",
+                           "unit_price:10:2 discount:1:4 net_revenue:12:2 gross_revenue:12:2"),
+        _column_violations("kpi_daily_summary", KPI_DAILY, "date_key", "",
+                           "total_revenue:12:2 avg_order_value:12:2 total_discounts:12:2"),
+    ]) + ")"

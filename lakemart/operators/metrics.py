@@ -11,7 +11,7 @@ or product is reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from lakemart.functions import money
 from lakemart.functions.calendar import calendar_columns
@@ -284,3 +284,47 @@ def approx_revenue_percentiles(fact: DataFrame, products: DataFrame, accuracy: i
     pct = F.percentile_approx(F.col("net_revenue").cast("double"), [0.5, 0.9], accuracy)
     agg = lines.groupBy("category").agg(F.count(F.lit(1)).alias("lines"), pct.alias("__p"))
     return agg.select("category", "lines", F.col("__p")[0].alias("p50"), F.col("__p")[1].alias("p90"))
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """How many customers won in each month buy again in later months, and what they spend.
+
+    A customer belongs to the month of their first sale. One row per cohort and month since
+    then in which any of its customers bought. Sales without a date or customer are left out.
+
+    Sales are first summed per customer and month, so a customer's window holds at most one
+    row per calendar month.
+    """
+    month = F.trunc("date_key", "month")
+    monthly = fact.where("date_key IS NOT NULL AND customer_id IS NOT NULL") \
+        .groupBy("customer_id", month.alias("month")).agg(F.sum("net_revenue").alias("__net"))
+    placed = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cohorts = placed.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("__net").alias("__net"))
+    # Every customer of a cohort bought in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+        money.to_cents("__net").alias("revenue"))
+
+
+def products_bought_together(silver: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with how much more often than by chance.
+
+    ``lift`` = orders with both x all orders / (orders with the one x orders with the other).
+    A product on several lines of an order counts once; lines without an order or product are
+    left out. Pairs are formed within an order only, so the work follows the sizes of orders.
+    """
+    lines = silver.where("order_id IS NOT NULL AND product_id IS NOT NULL").select("order_id", "product_id").distinct()
+    pairs = lines.withColumnRenamed("product_id", "product_a") \
+        .join(lines.withColumnRenamed("product_id", "product_b"), "order_id").where("product_a < product_b") \
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    orders = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    total = lines.agg(F.count_distinct("order_id").alias("__all"))
+    sold = lambda side: orders.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
+    lift = F.col("orders_together").cast("double") * F.col("__all") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    # The total is a single row.
+    return pairs.join(sold("a"), "product_a").join(sold("b"), "product_b").join(F.broadcast(total)) \
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

@@ -76,14 +76,37 @@ def fact_contract_report(fact: DataFrame) -> DataFrame:
     return contract_report(fact, "fact_sales")
 
 
+def column_report(df: DataFrame, table: str) -> DataFrame:
+    """Per column of one of the warehouse's tables: nulls where none are allowed and values too
+    large for the declared type, and whether the whole table is free of both (``accepted``)."""
+    df = _with_defaults(df, table)
+    checks = _contract_checks(df, table)
+
+    def violations(name: str, nulls: bool):
+        broken = [condition for rule, column, condition in checks if column == name and (rule == "not_null") == nulls]
+        return F.count_if(F.coalesce(broken[0], F.lit(False))) if broken else F.lit(0).cast("long")
+
+    columns = F.array(*[F.struct(F.lit(name).alias("column_name"), violations(name, True).alias("null_violations"),
+                                 violations(name, False).alias("size_violations")) for name in WAREHOUSE[table].names])
+    accepted = F.forall("columns", lambda c: c.null_violations + c.size_violations == 0)
+    return df.agg(columns.alias("columns")) \
+        .select(F.lit(table).alias("table_name"), F.explode("columns").alias("__c"), accepted.alias("accepted")) \
+        .select("table_name", "__c.*", "accepted")
+
+
+def declared_rows(df: DataFrame, table: str) -> DataFrame:
+    """The table with defaults filled in and types cast as the warehouse declares them, money rounded to cents."""
+    stored = lambda kind: "string" if isinstance(kind, T.VarcharType) else kind
+    return _with_defaults(df, table).select(*[F.col(f.name).cast(stored(f.dataType)) for f in WAREHOUSE[table]])
+
+
 def warehouse_rows(df: DataFrame, table: str) -> DataFrame:
-    """The table as the warehouse declares it: defaults filled in and types cast, money rounded to cents.
+    """The table as ``declared_rows`` gives it.
 
     Raises ContractViolation, with the report, when any row breaks the declaration.
     """
     enforce([r.asDict() for r in contract_report(df, table).collect()])
-    stored = lambda kind: "string" if isinstance(kind, T.VarcharType) else kind
-    return _with_defaults(df, table).select(*[F.col(f.name).cast(stored(f.dataType)) for f in WAREHOUSE[table]])
+    return declared_rows(df, table)
 
 
 def enforce(report_rows: list) -> None:

@@ -16,6 +16,12 @@ def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a folder or file at ``path``, on whatever file system it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def _current(spark: SparkSession, path: str) -> str | None:
     """The folder name of the version that readers see, or None when there is no table."""
     jvm = spark.sparkContext._jvm

@@ -67,6 +67,10 @@ CASES = {
     "revenue_reconciliation": (jobs.revenue_reconciliation, extract_sql.REVENUE_RECONCILIATION, False),
     "kpi_daily_booked": (jobs.kpi_daily_booked, gold_sql.KPI_DAILY_BOOKED, False),
     "extract_kpi_daily": (jobs.extract_kpi_daily, extract_sql.EXTRACT_KPI_DAILY, True),
+    "withdraw_batch": (jobs.withdraw_batch, gold_sql.WITHOUT_LARGEST_BATCH, False),
+    "apply_warehouse_contract": (jobs.apply_warehouse_contract, gold_sql.WAREHOUSE_VIOLATIONS, False),
+    "cohort_retention": (jobs.cohort_retention, gold_sql.COHORT_RETENTION, False),
+    "products_bought_together": (jobs.products_bought_together, gold_sql.PRODUCTS_BOUGHT_TOGETHER, False),
     "kpi_booking_differences": (jobs.kpi_booking_differences, gold_sql.KPI_BOOKING_DIFFERENCES, False),
 }
 
