@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from lakemart.functions import money
 
@@ -28,12 +28,26 @@ def sales_page(fact: DataFrame, customer_id: str | None = None, page: int = 1, p
     """One page of a customer's sales, newest first (null dates last), ties by transaction_id.
 
     The order is total, so consecutive pages never overlap or skip a row.
-    Spark plans this as a bounded top-(offset + size) per task, not a full sort.
+
+    Rows are first counted per date to find the dates that the page covers, at most as many
+    as it has rows. Only their sales are then sorted, and a fact stored by date is read for
+    these dates alone, so a late page costs no more than an early one.
     """
     _check_page(page, page_size)
-    ordered = sales_by_customer(fact, customer_id).orderBy(
-        F.col("date_key").desc_nulls_last(), F.col("transaction_id").asc_nulls_last())
-    return ordered.offset((page - 1) * page_size).limit(page_size)
+    sales, offset = sales_by_customer(fact, customer_id), (page - 1) * page_size
+    newest_first = F.col("date_key").desc_nulls_last()
+    until = F.sum("count").over(Window.orderBy(newest_first))  # one row per calendar day
+    days = sales.groupBy("date_key").count().withColumn("until", until) \
+        .where((F.col("until") > offset) & (F.col("until") - F.col("count") < offset + page_size)) \
+        .orderBy("until").collect()
+    if not days:
+        return sales.where(F.lit(False))
+    dated = [d.date_key for d in days if d.date_key is not None]
+    covered = F.col("date_key").between(dated[-1], dated[0]) if dated else F.lit(False)
+    if len(dated) < len(days):
+        covered = covered | F.col("date_key").isNull()
+    return sales.where(covered).orderBy(newest_first, F.col("transaction_id").asc_nulls_last()) \
+        .offset(offset - (days[0]["until"] - days[0]["count"])).limit(page_size)
 
 
 def sales_page_info(fact: DataFrame, customer_id: str | None = None, page: int = 1, page_size: int = 50) -> DataFrame:

@@ -190,6 +190,7 @@ def test_sales_pages_cover_every_row_once(spark):
     for page in range(1, 5):
         seen += [r.transaction_id for r in serving.sales_page(fact, "c", page, 50).collect()]
     assert sorted(seen) == sorted(r[0] for r in rows) and len(seen) == len(set(seen))
+    assert seen == [r[0] for r in sorted(rows, key=lambda r: (r[1] is None, -r[1].day if r[1] else 0, r[0]))]
     first = serving.sales_page(fact, "c", 1, 50).collect()
     assert first[0].date_key == date(2024, 1, 5) and first[-1].date_key is not None
     info = serving.sales_page_info(fact, "c", 3, 50).collect()[0]
