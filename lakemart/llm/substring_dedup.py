@@ -10,6 +10,9 @@ buckets by a hash of their first bytes and each bucket is sorted by itself, twic
 2. Strings without a shared sample are unique, which settles most of the corpus. The
    remaining ones are told apart by all their bytes.
 
+Texts that have a copy go as a whole. They are told apart by 128 bits of a cryptographic
+hash, asked as two halves, so no text goes because its hash resembles another's.
+
 Texts are dealt to chunks of a few megabytes once. A chunk sends every distinct hash to
 its bucket once and gets back one bit for each, so a string in a third of all texts
 costs a bucket no more than one entry a chunk.
@@ -17,20 +20,23 @@ costs a bucket no more than one entry a chunk.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from lakemart.llm.textbytes import Rolling, arrow_rows, byte_blocks, mix
+from lakemart.llm.textbytes import Rolling, arrow_rows, byte_blocks
 
 LENGTH = 400
 PERIOD = 181
 SAMPLE = LENGTH - PERIOD + 1
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
-CODE_BYTES = {"samples": 5, "strings": 7}
+HALVES = ("texts, first half", "texts, second half")
+CODE_BYTES = {"samples": 5, "strings": 7} | dict.fromkeys(HALVES, 8)
+TEXT_BUCKET_SHARE = 16  # whole texts have few hashes: so many times fewer buckets
 ANSWER = "chunk long, step string, bucket long, shared binary, first binary"
 
 
@@ -52,14 +58,19 @@ class Chunk:
         self.sizes = np.diff(self.offsets)
 
     def samples(self) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of the cover samples, and their hashes followed by one per long text."""
+        """Starts of the cover samples, and their hashes."""
         long = np.flatnonzero(self.sizes >= LENGTH)
         periods = -(-self.sizes[long] // PERIOD)
         within = np.arange(periods.sum()) - np.repeat(np.cumsum(periods) - periods, periods)
         starts = (np.repeat(self.offsets[long], periods) + within * PERIOD)[:, None] + difference_cover()
         starts = starts[starts + SAMPLE <= np.repeat(self.offsets[long + 1], periods)[:, None]]
-        whole = mix(self.hashes.ranges(self.offsets[long], self.offsets[long + 1]), seed=10)
-        return starts, np.concatenate([self.hashes.ranges(starts, starts + SAMPLE), whole])
+        return starts, self.hashes.ranges(starts, starts + SAMPLE)
+
+    def texts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The long texts, and both halves of the hash of each."""
+        long = np.flatnonzero(self.sizes >= LENGTH)
+        digests = [hashlib.blake2b(self.data[self.offsets[k]:self.offsets[k + 1]], digest_size=16).digest() for k in long]
+        return long, np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2).T
 
     def candidates(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Texts with a copy, and starts and hashes of all strings with a shared sample.
@@ -67,13 +78,14 @@ class Chunk:
         Of equal texts, which go as a whole, only the first asks for its strings.
         """
         starts, hashes = self.samples()
-        shared, first = read_answers(hashes, answers, "samples")
-        long = np.flatnonzero(self.sizes >= LENGTH)
+        shared, _ = read_answers(hashes, answers, "samples")
+        long, halves = self.texts()
+        both = [read_answers(half, answers, step) for half, step in zip(halves, HALVES)]
         copied, later = np.zeros((2, len(self.sizes)), bool)
-        copied[long] = shared[len(starts):]
-        later[long] = ~first[len(starts):]
+        copied[long] = both[0][0] & both[1][0]
+        later[long] = ~(both[0][1] | both[1][1])
         marks = np.zeros(len(self.data) + 1, np.int32)
-        marks[starts[shared[:len(starts)]] + 1] = 1
+        marks[starts[shared] + 1] = 1
         before = np.cumsum(marks)
         at = np.flatnonzero(before[np.minimum(np.arange(len(self.data)) + PERIOD, len(self.data))] > before[:-1])
         row = np.searchsorted(self.offsets, at, "right") - 1
@@ -90,11 +102,16 @@ class Chunk:
         return (np.cumsum(edges[:-1]) > 0) | np.repeat(copied, self.sizes)
 
 
+def bucket_bits(step: str, buckets: int) -> int:
+    """How many leading bits of a hash name its bucket."""
+    return max(1, buckets // TEXT_BUCKET_SHARE if step in HALVES else buckets).bit_length() - 1
+
+
 def questions(chunk: int, step: str, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """The distinct hashes in order, cut up by bucket, each hash as a few bytes."""
     distinct = np.unique(hashes)
-    bits, width = buckets.bit_length() - 1, CODE_BYTES[step]
-    bounds = np.searchsorted(distinct, np.arange(1, buckets, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
+    bits, width = bucket_bits(step, buckets), CODE_BYTES[step]
+    bounds = np.searchsorted(distinct, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
     codes = ((distinct << np.uint64(bits)) >> np.uint64(64 - 8 * width)).view(np.uint8).reshape(-1, 8)[:, :width]
     parts = [(bucket, part.tobytes()) for bucket, part in enumerate(np.split(codes, bounds)) if len(part)]
     return arrow_rows(chunk=pa.array([chunk] * len(parts), pa.int64()), step=pa.array([step] * len(parts), pa.string()),
@@ -125,8 +142,7 @@ def read_answers(hashes: np.ndarray, answers: pa.Table, step: str) -> tuple[np.n
     shared, first = np.zeros((2, len(distinct)), bool)
     rows = sorted((r for r in answers.to_pylist() if r["step"] == step), key=lambda r: r["bucket"])
     if rows:
-        buckets = answers["buckets"][0].as_py()
-        bits = buckets.bit_length() - 1
+        bits = bucket_bits(step, answers["buckets"][0].as_py())
         own = distinct >> np.uint64(64 - bits) if bits else np.zeros(len(distinct), np.uint64)
         for row in rows:
             low, high = np.searchsorted(own, np.array([row["bucket"], row["bucket"] + 1], np.uint64))
@@ -154,7 +170,9 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     asked = "chunk long, step string, bucket long, codes binary"
 
     def ask_samples(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([questions(rows["chunk"][0].as_py(), "samples", Chunk(rows).samples()[1], buckets)])
+        number, chunk = rows["chunk"][0].as_py(), Chunk(rows)
+        asked_for = [("samples", chunk.samples()[1]), *zip(HALVES, chunk.texts()[1])]
+        return pa.Table.from_batches([questions(number, step, hashes, buckets) for step, hashes in asked_for])
 
     def ask_strings(rows: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = rows["chunk"][0].as_py()
@@ -171,7 +189,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         return pa.table({"id": chunk.ids, "n_bytes": chunk.sizes, "n_removed": removed, "n_spans": spans, "kept": pa.array(kept, pa.binary())})
 
     def sorted_buckets(questions: DataFrame) -> DataFrame:
-        return questions.groupBy("bucket").applyInArrow(sort_bucket, ANSWER).withColumn("buckets", F.lit(buckets))
+        return questions.groupBy("step", "bucket").applyInArrow(sort_bucket, ANSWER).withColumn("buckets", F.lit(buckets))
 
     samples = sorted_buckets(texts.groupBy("chunk").applyInArrow(ask_samples, asked))
     strings = sorted_buckets(texts.groupBy("chunk").cogroup(samples.groupBy("chunk")).applyInArrow(ask_strings, asked))

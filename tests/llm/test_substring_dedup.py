@@ -38,6 +38,13 @@ def test_removal_equals_a_table_of_all_strings(documents, monkeypatch, chunk):
     assert Counter((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == expected([(t or "").encode() for t in texts])
 
 
+def test_texts_with_similar_hashes_stay(documents):
+    """The rolling hashes of both texts of a pair agree in 40 bits after mixing, which must not make them copies."""
+    pairs = [(587498, 2239411), (3282172, 5509361), (1526089, 4158124)]
+    rows = documents(*((n, str(n).zfill(sd.LENGTH)) for pair in pairs for n in pair))
+    assert [r.n_removed for r in sd.remove_repeats(rows).collect()] == [0] * 6
+
+
 def test_any_two_places_meet_on_the_cover():
     cover = sd.difference_cover()
     assert {int(a - b) % sd.PERIOD for a in cover for b in cover} == set(range(sd.PERIOD))
