@@ -2,7 +2,7 @@
 
 Passwords and keys of no known form stand out by their novelty: compressed after the text
 around them, with a dictionary of common identifiers, an ordinary name costs a few bytes
-and a random string almost all of its own. Such strings are reported when a word like
+and a random string almost all of its own, also where it stands twice. Such strings are reported when a word like
 "key" or "auth" comes shortly before.
 """
 
@@ -21,7 +21,8 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST_CHARS = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_CHARS},}}")
 CONTEXT = re.compile(r"key|auth|credential|passphrase|pwd|private|bearer|signature|salt|secret|token|passw", re.IGNORECASE)
 CONTEXT_CHARS = 48
 AROUND_CHARS = 512
@@ -75,6 +76,15 @@ def known_forms(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", m.start(), m.end()
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text around a string, with blanks for other copies of it or of a value it assigns."""
+    string, reach = text[start:end], AROUND_CHARS + end - start  # far enough to see copies whole
+    before, after = text[max(0, start - reach):start], text[end:end + reach]
+    for copy in (string, *(part for part in string.split("=") if len(part) >= LEAST_CHARS)):
+        before, after = (side.replace(copy, " " * len(copy)) for side in (before, after))
+    return before[-AROUND_CHARS:] + after[:AROUND_CHARS]
+
+
 def secret_spans(text: str, novelty: Novelty) -> list[tuple[str, int, int]]:
     """All findings as (kind, start, end), by start, then in the order of ``KINDS``."""
     spans = list(known_forms(text))
@@ -82,8 +92,7 @@ def secret_spans(text: str, novelty: Novelty) -> list[tuple[str, int, int]]:
         start, end = m.span()
         if (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and CONTEXT.search(text, max(0, start - CONTEXT_CHARS), start)
                 and not any(a < end and start < b for _, a, b in spans)):
-            around = text[max(0, start - AROUND_CHARS):start] + text[end:end + AROUND_CHARS]
-            if novelty.cost(around, m[0]) >= NOVEL_BYTES * len(m[0]):
+            if novelty.cost(surroundings(text, start, end), m[0]) >= NOVEL_BYTES * len(m[0]):
                 spans.append(("novel", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -14,7 +14,9 @@ RANDOM = "q7Zp0XvT3mKw9LbR2sYd8NcF5hJg"
     ("AKIA" + "Z" * 12, [("access", 0, 16)]), ("AKIA" + "Z" * 11, []), ("x" + "0a" * 16, [("hex", 1, 33)]), ("0A" * 16, []),
     ("secret=" + "0a" * 16, [("assign", 0, 39), ("hex", 7, 39)]), ("ſecret=12345678", []),
     (f"auth header {RANDOM} end", [("novel", 12, 40)]), (f"nothing near {RANDOM}", []), ("auth user_account_name_2 is set", []),
-    (f"{RANDOM} auth {RANDOM}", []), ("", [])])
+    (f"{RANDOM} auth {RANDOM}", [("novel", 34, 62)]), (f"auth {RANDOM}, auth {RANDOM}", [("novel", 5, 33), ("novel", 40, 68)]),
+    (f"auth id={RANDOM} and sign(key, {RANDOM})", [("novel", 5, 36), ("novel", 51, 79)]),
+    (f"{RANDOM}{' .' * 250} auth {RANDOM}", [("novel", 534, 562)]), ("", [])])
 def test_spans(text, spans):
     assert secret_spans(text, Novelty()) == spans
 
