@@ -24,9 +24,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def syncmers(text: Column | str) -> Column:
     """Hashes of the anchors of a text, in their order, as an array of integers.
 
-    Words are split at ASCII white space and compared as they are. A text with fewer than
-    ``RUN`` words has one anchor, made of all of them; a null, empty or blank text none.
-    Equal texts have equal anchors.
+    Words are split at ASCII white space and compared as they are. A text in which no run
+    is an anchor, as those of fewer than ``RUN`` words, has one made of all its words; a
+    null, empty or blank text none. Equal texts have equal anchors.
     """
     text = F.col(text) if isinstance(text, str) else text
     words = F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
@@ -42,7 +42,8 @@ def syncmers(text: Column | str) -> Column:
         return F.transform(starts, lambda i: F.hash(F.slice(h, i + 1, RUN)))
 
     whole = lambda h: F.when(F.size(h) == 0, F.array().cast("array<int>")).otherwise(F.array(F.hash(h)))
-    return _let(hashes, lambda h: F.when(F.size(h) >= RUN, anchors(h)).otherwise(whole(h)))
+    found = lambda h: F.when(F.size(h) >= RUN, anchors(h)).otherwise(F.array().cast("array<int>"))
+    return _let(hashes, lambda h: _let(found(h), lambda a: F.when(F.size(a) > 0, a).otherwise(whole(h))))
 
 
 def fingerprint(anchors: Column | str) -> Column:

@@ -34,3 +34,9 @@ def test_short_and_missing_texts(documents):
     prints = [r.f for r in plan.collect()]
     assert prints[:3] == [""] * 3 and prints[3] == prints[4] != ""
     assert "Python" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_unrelated_short_texts_differ(documents):
+    texts = [" ".join(f"t{n}x{k}x{w}" for w in range(n)) for n in range(RUN, 14) for k in range(10)]
+    prints = [r.f for r in documents(*enumerate(texts)).select(fingerprint(syncmers("text")).alias("f")).collect()]
+    assert "" not in prints and len(set(prints)) == len(texts)
