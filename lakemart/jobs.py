@@ -280,10 +280,18 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 def _replace_gold(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
     """Replace a gold table and return it as stored."""
     gold = lake_folder(spark, "gold")
-    table.write.mode("overwrite").parquet(f"{gold}/{name}")
+    gold_plan.replace_gold(spark, gold, name, table)
     return gold_plan.read_gold(spark, gold, name)
 
 
+def _served_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored sales fact; where the lake has none yet, it is built first."""
+    gold = lake_folder(spark, "gold")
+    if not gold_plan.has_gold(spark, gold, "fact_sales"):
+        gold_plan.replace_gold(spark, gold, "fact_sales", _fact(spark, folder))
+    return gold_plan.read_gold(spark, gold, "fact_sales")
+
+
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact: one row per transaction with exact gross and net revenue."""
     return _replace_gold(spark, "fact_sales", _fact(spark, folder))
@@ -439,8 +447,8 @@ def sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_page(spark: SparkSession, folder: str) -> DataFrame:
-    """One page of the listed customer's sales, newest first."""
-    return serving.sales_page(_fact(spark, folder), LISTED_CUSTOMER, PAGE, PAGE_SIZE)
+    """One page of the listed customer's sales, newest first, from the stored fact."""
+    return serving.sales_page(_served_fact(spark, folder), LISTED_CUSTOMER, PAGE, PAGE_SIZE)
 
 
 def sales_page_info(spark: SparkSession, folder: str) -> DataFrame:

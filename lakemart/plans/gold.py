@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lakemart import tables
 from lakemart.operators import metrics, model
 from lakemart.schemas import FACT_COLUMNS, FACT_SALES
 
@@ -13,33 +14,48 @@ GOLD_TABLES = ["dim_date", "dim_customer", "dim_product", "fact_sales", "kpi_dai
 REPORT_VIEWS = ["monthly_revenue", "customer_segments", "product_performance"]
 
 
-def _write(df: DataFrame, path: str, name: str, counts: dict, partition_by: str | None = None) -> None:
-    obs = Observation(name)
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    counts[name] = obs.get["rows"]
+def replace_gold(spark: SparkSession, gold_path: str, name: str, table: DataFrame) -> int:
+    """Replace a gold table, always in the same layout, and return its row count.
+
+    * The fact has one partition per ``date_key``, sorted by ``customer_id`` so customer
+      filters skip row groups. It is rebalanced on the date, so AQE splits a hot date over
+      several tasks.
+    * Daily KPIs are in date order.
+
+    Readers see the old table until the new one is complete (see ``tables.replace``).
+    """
+    partition_by = None
+    if name == "kpi_daily_summary":
+        # Counted after this step, which reads its input twice.
+        table = table.repartitionByRange(F.col("date_key").asc_nulls_first()).sortWithinPartitions("date_key")
+    rows, seen = tables.observed_rows(table)
+    if name == "fact_sales":
+        partition_by = "date_key"
+        rows = rows.hint("rebalance", "date_key").sortWithinPartitions("date_key", "customer_id")
+    tables.replace(spark, rows, f"{gold_path.rstrip('/')}/{name}", partition_by)
+    return seen.get["rows"]
+
+
+def has_gold(spark: SparkSession, gold_path: str, name: str) -> bool:
+    """True when the gold table has been stored."""
+    return tables.exists(spark, f"{gold_path.rstrip('/')}/{name}")
 
 
 def read_gold(spark: SparkSession, gold_path: str, name: str) -> DataFrame:
     """A gold table by name; the fact keeps its declared column order and types."""
     path = f"{gold_path.rstrip('/')}/{name}"
     if name == "fact_sales":
-        return spark.read.schema(FACT_SALES).parquet(path).select(*FACT_COLUMNS)
-    return spark.read.parquet(path)
+        return tables.read(spark, path, FACT_SALES).select(*FACT_COLUMNS)
+    return tables.read(spark, path)
 
 
 def build_gold(spark: SparkSession, silver_orders: DataFrame, customers: DataFrame,
                catalog: DataFrame, gold_path: str, as_of: datetime) -> dict:
     """Rebuild every gold table from silver and register the reporting views.
 
-    * dimensions are replaced whole; ``customers`` is a customer history or its current records;
-    * the fact is replaced partitioned by ``date_key`` and, inside each
-      partition, sorted by ``customer_id`` so customer filters skip row groups
-      (rebalanced on the date, so AQE splits a hot date over several tasks);
-    * KPIs are computed from the stored fact and written range-clustered by
-      ``date_key``;
+    * every table is replaced whole (see ``replace_gold``); ``customers`` is a customer history
+      or its current records;
+    * dates and KPIs are computed from the stored fact;
     * ``monthly_revenue``, ``customer_segments`` and ``product_performance``
       become temporary views over the gold tables.
 
@@ -47,17 +63,13 @@ def build_gold(spark: SparkSession, silver_orders: DataFrame, customers: DataFra
     job twice gives the same tables.
     """
     gold = gold_path.rstrip("/")
-    counts: dict = {}
-    fact = model.fact_sales(silver_orders)
-    laid_out = fact.hint("rebalance", "date_key").sortWithinPartitions("date_key", "customer_id")
-    _write(laid_out, f"{gold}/fact_sales", "fact_sales", counts, partition_by="date_key")
+    counts = {"fact_sales": replace_gold(spark, gold, "fact_sales", model.fact_sales(silver_orders))}
     stored_fact = read_gold(spark, gold, "fact_sales")
-    _write(model.dim_date(stored_fact), f"{gold}/dim_date", "dim_date", counts)
-    _write(model.dim_customer(customers), f"{gold}/dim_customer", "dim_customer", counts)
-    _write(model.dim_product(catalog), f"{gold}/dim_product", "dim_product", counts)
-    kpi = metrics.kpi_daily(stored_fact, as_of)
-    kpi = kpi.repartitionByRange(F.col("date_key").asc_nulls_first()).sortWithinPartitions("date_key")
-    _write(kpi, f"{gold}/kpi_daily_summary", "kpi_daily_summary", counts)
+    for name, table in {"dim_date": model.dim_date(stored_fact),
+                        "dim_customer": model.dim_customer(customers),
+                        "dim_product": model.dim_product(catalog),
+                        "kpi_daily_summary": metrics.kpi_daily(stored_fact, as_of)}.items():
+        counts[name] = replace_gold(spark, gold, name, table)
     register_views(spark, gold)
     return counts
 

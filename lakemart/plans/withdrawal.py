@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lakemart import tables
 from lakemart.operators import metrics, model
 from lakemart.operators.quality import clean
-from lakemart.schemas import FACT_SALES, business_columns
+from lakemart.plans.gold import read_gold, replace_gold
+from lakemart.schemas import business_columns
 
 LAYERS = ("bronze/orders", "silver/transactions", "gold/fact_sales", "gold/kpi_daily_summary")
 
 
 def build_order_tables(spark: SparkSession, orders: DataFrame, lake: str, as_of: datetime) -> None:
     """Bronze and silver order lines, the sales fact and daily KPIs, stored below ``lake``."""
-    bronze, silver, fact, kpis = (f"{lake.rstrip('/')}/{layer}" for layer in LAYERS)
+    bronze, silver, gold = (f"{lake.rstrip('/')}/{layer}" for layer in (*LAYERS[:2], "gold"))
     tables.replace(spark, orders, bronze)
     landed = tables.read(spark, bronze)
     tables.replace(spark, clean(landed, ["transaction_id"], business_columns(landed.columns)), silver)
-    tables.replace(spark, model.fact_sales(tables.read(spark, silver)), fact)
-    tables.replace(spark, metrics.kpi_daily(tables.read(spark, fact, FACT_SALES), as_of), kpis)
+    replace_gold(spark, gold, "fact_sales", model.fact_sales(tables.read(spark, silver)))
+    replace_gold(spark, gold, "kpi_daily_summary", metrics.kpi_daily(read_gold(spark, gold, "fact_sales"), as_of))
 
 
 def withdraw_batch(spark: SparkSession, lake: str, batch_id: str, as_of: datetime) -> None:
@@ -34,7 +35,7 @@ def withdraw_batch(spark: SparkSession, lake: str, batch_id: str, as_of: datetim
     Silver still names the lines to restore until it is replaced, last of all, so a run
     that stopped midway is completed by running it again.
     """
-    bronze, silver, fact, kpis = (f"{lake.rstrip('/')}/{layer}" for layer in LAYERS)
+    bronze, silver, gold = (f"{lake.rstrip('/')}/{layer}" for layer in (*LAYERS[:2], "gold"))
     landed = tables.read(spark, bronze)
     of_batch = F.col("_batch_id") == batch_id
     if not landed.where(of_batch).isEmpty():
@@ -50,10 +51,11 @@ def withdraw_batch(spark: SparkSession, lake: str, batch_id: str, as_of: datetim
     def corrected(table: DataFrame, rows: DataFrame) -> DataFrame:
         return table.join(withdrawn, "transaction_id", "left_anti").select(*table.columns).unionByName(rows)
 
-    tables.replace(spark, corrected(tables.read(spark, fact, FACT_SALES), model.fact_sales(restored)), fact)
+    replace_gold(spark, gold, "fact_sales", corrected(read_gold(spark, gold, "fact_sales"), model.fact_sales(restored)))
     # Days are bounded by the calendar.
     days = F.broadcast(withdrawn.select("date").union(restored.select("date")).distinct())
     touched = F.col("date_key").eqNullSafe(F.col("date"))
-    fresh = metrics.kpi_daily(tables.read(spark, fact, FACT_SALES).join(days, touched, "left_semi"), as_of)
-    tables.replace(spark, tables.read(spark, kpis).join(days, touched, "left_anti").unionByName(fresh), kpis)
+    fresh = metrics.kpi_daily(read_gold(spark, gold, "fact_sales").join(days, touched, "left_semi"), as_of)
+    others = read_gold(spark, gold, "kpi_daily_summary").join(days, touched, "left_anti")
+    replace_gold(spark, gold, "kpi_daily_summary", others.unionByName(fresh))
     tables.replace(spark, corrected(lines, restored), silver)

@@ -8,6 +8,7 @@ from lakemart import tables
 
 ROWS_PER_FILE = 1_000_000
 BUCKET_BITS = 6   # a Z-order column is cut into at most 2 ** 6 buckets
+SAMPLE_ROWS = 200 * 2 ** BUCKET_BITS   # rows, about, from which the buckets are cut
 
 
 def cluster_by(df: DataFrame, column: str, files: int | None = None, tiebreak: list[str] | None = None) -> DataFrame:
@@ -31,15 +32,19 @@ def rewrite_clustered(spark: SparkSession, df: DataFrame, path: str, column: str
     cluster_by(df, column, files, tiebreak).write.mode("overwrite").parquet(path)
 
 
-def _bucket_starts(df: DataFrame, column: str) -> list:
-    """The least value of each of at most ``2 ** BUCKET_BITS`` buckets that hold about equally many rows.
+def _bucket_starts(df: DataFrame, columns: list[str]) -> dict[str, list]:
+    """Per column the least value of each of at most ``2 ** BUCKET_BITS`` buckets that hold about equally many rows.
 
-    The buckets are those of Spark's own range partitioning, so whole values are compared,
-    of any type and length.
+    One random sample of about ``SAMPLE_ROWS`` rows serves all columns. Buckets steer only where
+    rows are stored, so a sample is enough at any table size.
     """
-    ranged = df.select(column).where(F.col(column).isNotNull()).repartitionByRange(2 ** BUCKET_BITS, column)
-    starts = ranged.groupBy(F.spark_partition_id()).agg(F.min(column).alias("start")).collect()
-    return sorted(r["start"] for r in starts)
+    share = min(1.0, SAMPLE_ROWS / max(1, df.count()))
+    sample = df.select(*columns).sample(share, seed=0).collect()
+    starts = {}
+    for name in columns:
+        values = sorted(row[name] for row in sample if row[name] is not None)
+        starts[name] = sorted({values[k * len(values) >> BUCKET_BITS] for k in range(2 ** BUCKET_BITS)}) if values else []
+    return starts
 
 
 def _by_bucket(column: Column, starts: list, values: list) -> Column:
@@ -53,9 +58,9 @@ def _by_bucket(column: Column, starts: list, values: list) -> Column:
 
 def z_value(df: DataFrame, columns: list[str]) -> Column:
     """Bit-interleaved Z-value of the columns' bucket numbers."""
-    z = F.lit(0).cast("long")
+    z, buckets = F.lit(0).cast("long"), _bucket_starts(df, columns)
     for offset, name in enumerate(reversed(columns)):
-        starts = _bucket_starts(df, name)
+        starts = buckets[name]
         spread = [sum((n >> bit & 1) << (bit * len(columns) + offset) for bit in range(BUCKET_BITS))
                   for n in range(max(1, len(starts)))]
         z = z + _by_bucket(F.col(name), starts, spread)

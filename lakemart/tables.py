@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 # A replaceable table keeps its rows in one of two folders and the name of that folder in a
@@ -66,6 +66,12 @@ def read(spark: SparkSession, path: str, schema: StructType | None = None) -> Da
     return reader.parquet(f"{path.rstrip('/')}/{version}")
 
 
+def observed_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df``, and an observation that holds the number of its ``rows`` once they are written."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def replace(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``df`` once as the new version of the table at ``path``, then switch readers to it.
 
