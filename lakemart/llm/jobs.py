@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lakemart.llm import decontamination, language_id, line_dedup, mixing, near_duplicates, page_text, secrets, substring_dedup
+from lakemart.llm import (
+    decontamination, importance, language_id, line_dedup, manifest, mixing, near_duplicates, page_text, secrets,
+    substring_dedup, vector_search,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +67,32 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every landed web page."""
     return page_text.extract_text(_table(spark, folder, "pages"))
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the rank of the tenth that is drawn."""
+    drawn = importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashes that commit to all documents, and a proof for each, tried on rows of which some were tampered with.
+
+    Where 7 divides the checksum of its id, a row's ``n_chars`` is raised by 1 before it is verified.
+    """
+    documents = _table(spark, folder, "documents")
+    row = lambda n_chars: manifest.leaf_hash([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = documents.select("doc_id", "lang", row(F.col("n_chars")).alias("leaf"),
+                              F.when(tampered, row(F.col("n_chars") + 1)).alias("altered"))
+    proved = manifest.manifest(leaves)
+    siblings = F.array_join(F.transform("witness", lambda step: F.substring(step, 2, 64)), "")
+    folded = manifest.fold(F.coalesce("altered", "leaf"), F.col("witness"))
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth embedding."""
+    found = vector_search.exact_top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
