@@ -6,7 +6,7 @@ itself. The rows of each group form a tree, and the roots of these trees form an
 A tree grows by appending. Subtrees that are complete but have no neighbour yet stay open;
 every node below them holds the part of its witness known so far. When two open subtrees of
 one height meet, they become one, and each root extends the witnesses below the other. Rows
-are dealt to aligned blocks of ``BLOCK`` neighbours, each grown by one task. A block's root
+are dealt to aligned blocks of ``2 ** HEIGHT`` neighbours, each grown by one task. A block's root
 has the height that it would have in the whole tree, so the roots are appended in the same
 way, and what they learn extends the witnesses of their blocks.
 
@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from lakemart.llm.numbering import numbered
 
 HEIGHT = 13
-BLOCK = 1 << HEIGHT
 
 
 def leaf_hash(columns: Sequence[Column]) -> Column:
@@ -77,72 +76,73 @@ class Tree:
             witness.append(step)
 
 
-def _grown(rows: pa.Table) -> tuple[pa.Table, Tree, str]:
+def _grown(rows: pa.Table, height: int) -> tuple[pa.Table, Tree, str]:
     """The rows of one block in order, and their tree. Only the one block of a small tree stops below its full height."""
     rows, tree = rows.sort_by("position"), Tree()
     for node in rows["node"].to_pylist():
         tree.append(node)
-    return rows, tree, tree.close(HEIGHT if rows["total"][0].as_py() > BLOCK else 0)
+    return rows, tree, tree.close(height if rows["total"][0].as_py() > 1 << height else 0)
 
 
-def _roots(nodes: DataFrame) -> DataFrame:
+def _roots(nodes: DataFrame, height: int) -> DataFrame:
     """The root of every block, to be appended to the next tree up."""
     def grow(rows: pa.Table) -> pa.Table:
-        rows, _, root = _grown(rows)
-        above = {"position": rows["position"][0].as_py() // BLOCK, "total": -(-rows["total"][0].as_py() // BLOCK), "node": root}
+        rows, _, root = _grown(rows, height)
+        above = {"position": rows["position"][0].as_py() >> height, "total": -(-rows["total"][0].as_py() >> height), "node": root}
         return pa.table({"tree": rows["tree"][:1], **{name: [value] for name, value in above.items()}})
 
-    return nodes.select("tree", "position", "total", "node").groupBy("tree", F.floor(F.col("position") / BLOCK)) \
+    return nodes.select("tree", "position", "total", "node").groupBy("tree", F.shiftright("position", height)) \
         .applyInArrow(grow, f"tree {nodes.schema['tree'].dataType.simpleString()}, position long, total long, node string")
 
 
-def _witnessed(nodes: DataFrame, above: DataFrame) -> DataFrame:
+def _witnessed(nodes: DataFrame, above: DataFrame, height: int) -> DataFrame:
     """``nodes`` with whole witnesses, and with all else that ``above`` says about their blocks."""
     said = [f for f in above.schema.fields if f.name not in ("tree", "position", "total", "node", "witness")]
 
     def extend(rows: pa.Table, upper: pa.Table) -> pa.Table:
-        rows, tree, _ = _grown(rows)
+        rows, tree, _ = _grown(rows, height)
         for f in said:
             rows = rows.append_column(f.name, pa.array(upper[f.name].to_pylist() * len(rows), upper[f.name].type))
         rest = upper["witness"][0].as_py()
         return rows.append_column("witness", pa.array([own + rest for own in tree.witnesses], pa.list_(pa.string())))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*nodes.schema.fields, *said])
-    return nodes.groupBy("tree", F.floor(F.col("position") / BLOCK)).cogroup(above.groupBy("tree", "position")) \
+    return nodes.groupBy("tree", F.shiftright("position", height)).cogroup(above.groupBy("tree", "position")) \
         .applyInArrow(extend, f"{schema}, witness array<string>")
 
 
-def _levels(nodes: DataFrame) -> list[DataFrame]:
+def _levels(nodes: DataFrame, height: int) -> list[DataFrame]:
     """``nodes``, the roots of their blocks, those of the blocks of these, and so on to the roots of the trees."""
     levels, largest = [nodes], nodes.agg(F.max("total")).first()[0] or 0
     while len(levels) == 1 or largest > 1:
-        levels.append(_roots(levels[-1]).checkpoint())
-        largest = -(-largest // BLOCK)
+        levels.append(_roots(levels[-1], height).checkpoint())
+        largest = -(-largest >> height)
     return levels
 
 
-def _down(levels: list[DataFrame], known: DataFrame) -> DataFrame:
+def _down(levels: list[DataFrame], known: DataFrame, height: int) -> DataFrame:
     for level in reversed(levels):
-        known = _witnessed(level, known)
+        known = _witnessed(level, known, height)
     return known
 
 
-def manifest(leaves: DataFrame, order_column: str = "doc_id", group_column: str = "lang") -> DataFrame:
+def manifest(leaves: DataFrame, order_column: str = "doc_id", group_column: str = "lang", height: int = HEIGHT) -> DataFrame:
     """``leaves`` with the ``subroot`` of their group, the ``root`` of all and their ``witness``.
 
     ``leaves`` has a ``leaf`` hash (see ``leaf_hash``) beside other columns; columns named like
     the three added ones are replaced. A group's leaves are in the order of ``order_column``,
     equal ones by their hash, nulls first. Groups are in the order of ``group_column``, a null
     group first. A group of one leaf has it as its subroot. An empty table stays empty.
+    A task grows blocks of ``2 ** height`` leaves; the result is the same for any.
     """
     named = leaves.select(F.struct(*leaves.columns).alias("row"), F.col(group_column).alias("tree"), F.col("leaf").alias("node"))
     *groups, subroots = _levels(numbered(named, [F.col(f"row.{order_column}").asc_nulls_first(), F.col("node").asc()], within="tree")
-                                .checkpoint())
+                                .checkpoint(), height)
     heads = numbered(subroots.select("tree", "node"), [F.col("tree").asc_nulls_first()]) \
         .select(F.lit(0).alias("tree"), "position", "total", "node", F.col("tree").alias("group"))
-    *tops, top = _levels(heads.checkpoint())
-    known = _down(tops, top.select("tree", "position", F.col("node").alias("root"), F.array().cast("array<string>").alias("witness")))
+    *tops, top = _levels(heads.checkpoint(), height)
+    known = _down(tops, top.select("tree", "position", F.col("node").alias("root"), F.array().cast("array<string>").alias("witness")), height)
     known = known.select(F.col("group").alias("tree"), F.lit(0).cast("long").alias("position"),
                          F.col("node").alias("subroot"), "root", "witness").checkpoint()
     added = ["subroot", "root", "witness"]
-    return _down(groups, known).select(*[F.col(f"row.{c}").alias(c) for c in leaves.columns if c not in added], *added)
+    return _down(groups, known, height).select(*[F.col(f"row.{c}").alias(c) for c in leaves.columns if c not in added], *added)

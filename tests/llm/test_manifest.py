@@ -27,12 +27,6 @@ def plain_tree(nodes: list[str]) -> tuple[str, list[list[str]]]:
     return nodes[0], witnesses
 
 
-@pytest.fixture
-def small_blocks(monkeypatch):
-    monkeypatch.setattr(manifest, "HEIGHT", 2)
-    monkeypatch.setattr(manifest, "BLOCK", 4)
-
-
 @pytest.mark.parametrize("count", [1, 2, 3, 4, 5, 8, 11, 16])
 def test_a_growing_tree_knows_every_witness(count):
     leaves, tree = [digest(str(k)) for k in range(count)], manifest.Tree()
@@ -41,12 +35,12 @@ def test_a_growing_tree_knows_every_witness(count):
     assert (tree.close(), tree.witnesses) == plain_tree(leaves)
 
 
-def test_trees_over_many_blocks_match_plain_ones(spark, small_blocks):
+def test_trees_over_many_blocks_match_plain_ones(spark):
     # groups of 1, 5, 16, 17 and 70 rows: one to four levels of blocks; a missing group, and an extra column of an added name
     sizes = {None: 5, "a": 70, "b": 1, "c": 16, "é": 17}
     rows = [(k, lang, digest(f"{lang} {k}"), "old") for lang, n in sizes.items() for k in range(n)]
     table = spark.createDataFrame(rows, "doc_id long, lang string, leaf string, root string").repartition(5)
-    got = {(r.lang, r.doc_id): r for r in manifest.manifest(table).withColumn("folded", manifest.fold(F.col("leaf"), F.col("witness"))).collect()}
+    got = {(r.lang, r.doc_id): r for r in manifest.manifest(table, height=2).withColumn("folded", manifest.fold(F.col("leaf"), F.col("witness"))).collect()}
     trees = {lang: plain_tree([digest(f"{lang} {k}") for k in range(n)]) for lang, n in sizes.items()}
     root, heads = plain_tree([subroot for subroot, _ in trees.values()])
     assert len(got) == len(rows)
