@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from lakemart.session import storage_root
 
+SHARES = 32
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach.
@@ -38,5 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                      .select("node", F.coalesce("further", "root").alias("root")).checkpoint())
     if found is None:
         return links.select(F.col("a.id").alias("id"), F.col("b.id").alias("component"))
-    names = found.groupBy("root").agg(F.min("node.id").alias("component"))
-    return found.join(names, "root").select(F.col("node.id").alias("id"), "component")
+    # The members of a large component are dealt over several tasks, each with a copy of its name.
+    names = found.groupBy("root").agg(F.min("node.id").alias("component")) \
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return found.withColumn("share", F.pmod("node.order", F.lit(SHARES)).cast("int")).join(names, ["root", "share"]) \
+        .select(F.col("node.id").alias("id"), "component")

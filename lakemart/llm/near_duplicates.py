@@ -4,22 +4,26 @@ A document's set holds its distinct shingles of ``width`` words (A-Z lower-cased
 at ASCII white space). Two documents are linked when their sets' intersection is at
 least ``threshold`` of their union; linked documents form a group.
 
-1. One pass over the texts gives every document its set's size and digest, and MinHash
-   values combined into bands.
+1. One pass over the texts gives every document its set's size and digest, MinHash values
+   combined into bands, and an odd sketch: a bitmap in which each of its MinHash values
+   flips one bit. The differing bits of two sketches tell how many values differ.
 2. Documents with equal sets are represented by the smallest id. Representatives that
    share a band are candidates. Enough bands are taken that a pair at the threshold
    shares none of them with a probability of at most ``MISSED``.
-3. Candidates are gathered into blocks by their connected components. In a block every
-   document gets an odd sketch, a bitmap in which each of its MinHash values flips one
-   bit: the differing bits of two sketches tell how many values differ. Sketches rule
-   out distant pairs, the full sets decide the rest. A component larger than a block is
-   cut up and every two of its parts meet in a task.
+3. The sketches of those that share a band are compared, which rules out distant pairs: texts
+   that have many words in common share bands too, and would hold each other's groups together.
+4. What remains is gathered into blocks by its connected components, where the full sets
+   decide.
+
+A band or a component with too many documents for one task is cut up, and every two of its
+parts meet in a task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,7 @@ MISSED = 1e-7
 BAND_ROWS = 6
 SKETCH_WORDS = 16
 BLOCK_DOCUMENTS = 3000
+BUCKET_DOCUMENTS = 20_000
 
 
 def band_count(threshold: float) -> int:
@@ -75,7 +80,7 @@ def sketch_limit(threshold: float) -> int:
 
 
 def signatures(documents: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Per document: set size, set digest (two integers) and bands."""
+    """Per document: set size, set digest (two integers), bands and odd sketch."""
     bands = band_count(threshold)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +90,7 @@ def signatures(documents: DataFrame, width: int, threshold: float) -> DataFrame:
                 sizes = np.diff(offsets)
                 some = np.flatnonzero(sizes)
                 high, low = np.zeros((2, len(sizes)), np.int64)
-                keys = np.zeros((len(sizes), bands), np.int64)
+                keys, sketches = np.zeros((len(sizes), bands), np.int64), np.zeros((len(sizes), SKETCH_WORDS), np.uint64)
                 if len(some):
                     starts = offsets[:-1][some]
                     high[some], low[some] = (np.add.reduceat(mix(values, seed), starts).view(np.int64) for seed in (4, 5))
@@ -93,12 +98,67 @@ def signatures(documents: DataFrame, width: int, threshold: float) -> DataFrame:
                     key = np.tile(np.arange(bands, dtype=np.uint64), (len(some), 1))
                     for k in range(BAND_ROWS):
                         key = mix(key + samples[:, k::BAND_ROWS], seed=6)
-                    keys[some] = key.view(np.int64)
+                    keys[some], sketches[some] = key.view(np.int64), odd_sketches(samples)
                 yield arrow_rows(
                     id=ids.slice(first, len(sizes)), size=sizes, high=high, low=low,
-                    bands=pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * bands, keys.ravel()))
+                    **{name: pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * rows.shape[1], rows.view(np.int64).ravel())
+                       for name, rows in (("bands", keys), ("sketch", sketches))})
+
+    return documents.mapInArrow(sign, "id long, size long, high long, low long, bands array<long>, sketch array<long>")
+
 
-    return documents.mapInArrow(sign, "id long, size long, high long, low long, bands array<long>")
+def may_link(sizes: np.ndarray, sketches: np.ndarray, a: np.ndarray | int, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Which documents ``b`` the sizes and sketches allow to be linked to ``a``."""
+    differing = np.bitwise_count(sketches[b] ^ sketches[a]).sum(1, dtype=np.int64)
+    small, large = np.minimum(sizes[b], sizes[a]), np.maximum(sizes[b], sizes[a])
+    return (differing <= sketch_limit(threshold)) & (100 * small >= round(100 * threshold) * large)
+
+
+def spanning_links(documents: np.ndarray, linked_to: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that join up each group of linked documents, and nothing else.
+
+    ``linked_to`` tells which of several documents are linked to one. The search goes from
+    document to linked document and looks only at those not yet reached, so a group of many
+    alike documents takes few comparisons.
+    """
+    left = documents
+    while len(left):
+        queue, left = [left[0]], left[1:]
+        while queue and len(left):
+            at = queue.pop()
+            linked = linked_to(at, left)
+            for other in linked:
+                yield at, other
+            queue.extend(linked)
+            left = left[~np.isin(left, linked)]
+
+
+def search_buckets(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of documents of one bucket that their sketches allow to be linked; rows come sorted by ``bucket``."""
+    rest = None
+    for batch in chain(filter(len, batches), [None]):
+        known = [b for b in (rest, batch) if b is not None]
+        if not known:
+            return
+        rows = pa.Table.from_batches(known).combine_chunks()
+        buckets, rest = rows["bucket"].to_numpy(), None
+        if batch is not None:  # the last bucket may go on
+            cut = int(np.searchsorted(buckets, buckets[-1]))
+            rest = rows.slice(cut).to_batches()[0]
+            rows, buckets = rows.slice(0, cut), buckets[:cut]
+        ids, sizes = rows["id"].to_numpy(), rows["size"].to_numpy()
+        sketches = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+        edges = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [len(buckets)]])
+        count = np.diff(edges)
+        a = edges[:-1][count == 2]
+        a = a[may_link(sizes, sketches, a, a + 1, threshold)]
+        found = [np.stack([a, a + 1], 1)]
+        near = lambda at, left: left[may_link(sizes, sketches, at, left, threshold)]
+        for start, n in zip(edges[:-1][count > 2], count[count > 2]):
+            found.append(np.array(list(spanning_links(np.arange(start, start + n), near)), np.int64).reshape(-1, 2))
+        pairs = ids[np.concatenate(found)]
+        if len(pairs):
+            yield arrow_rows(a=pairs[:, 0], b=pairs[:, 1])
 
 
 class Block:
@@ -111,30 +171,18 @@ class Block:
         self.sketches = odd_sketches(min_hashes(np.concatenate(sets), starts, BAND_ROWS * band_count(threshold)))
 
     def links(self) -> Iterator[tuple[int, int]]:
-        """A spanning set of links: each group of linked documents is joined up, nothing else.
-
-        The search goes from document to linked document and looks only at those not yet
-        reached, so a group of many alike documents takes few comparisons.
-        """
-        hundredths, limit = round(100 * self.threshold), sketch_limit(self.threshold)
-        left = np.arange(len(self.ids))
-        while len(left):
-            queue, left = [left[0]], left[1:]
-            while queue and len(left):
-                at = queue.pop()
-                differing = np.bitwise_count(self.sketches[left] ^ self.sketches[at]).sum(1, dtype=np.int64)
-                small, large = np.minimum(self.sizes[left], self.sizes[at]), np.maximum(self.sizes[left], self.sizes[at])
-                near = left[(differing <= limit) & (100 * small >= hundredths * large)]
-                if not len(near):
-                    continue
-                pool = np.concatenate([self.sets[x] for x in near])
-                place = np.minimum(np.searchsorted(self.sets[at], pool), self.sizes[at] - 1)
-                shared = np.add.reduceat(self.sets[at][place] == pool, np.cumsum(self.sizes[near]) - self.sizes[near], dtype=np.int64)
-                linked = near[100 * shared >= hundredths * (self.sizes[near] + self.sizes[at] - shared)]
-                for other in linked:
-                    yield int(self.ids[at]), int(self.ids[other])
-                queue.extend(linked)
-                left = left[~np.isin(left, linked)]
+        """Links that join up every group of linked documents (see ``spanning_links``)."""
+        for a, b in spanning_links(np.arange(len(self.ids)), self.linked_to):
+            yield int(self.ids[a]), int(self.ids[b])
+
+    def linked_to(self, at: int, left: np.ndarray) -> np.ndarray:
+        near = left[may_link(self.sizes, self.sketches, at, left, self.threshold)]
+        if not len(near):
+            return near
+        pool = np.concatenate([self.sets[x] for x in near])
+        place = np.minimum(np.searchsorted(self.sets[at], pool), self.sizes[at] - 1)
+        shared = np.add.reduceat(self.sets[at][place] == pool, np.cumsum(self.sizes[near]) - self.sizes[near], dtype=np.int64)
+        return near[100 * shared >= round(100 * self.threshold) * (self.sizes[near] + self.sizes[at] - shared)]
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -153,11 +201,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     alike = ["high", "low", "size"]
     first = (signed.where("size > 0 and id is not null").groupBy(*alike)
-             .agg(F.min("id").alias("first"), F.min(F.struct("id", "bands")).alias("sample")))
-    firsts = first.select(*alike, "first").checkpoint()
-    banded = first.select(F.col("sample.id").alias("id"), F.explode("sample.bands").alias("band"))
-    lowest = banded.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("top")).where("a != top").select("band", "a")
-    blocks = connected_components(banded.join(lowest, "band").select("a", F.col("id").alias("b")))
+             .agg(F.min("id").alias("first"), F.min(F.struct("id", "bands", "sketch")).alias("sample")))
+    firsts = first.select(*alike, "first", "sample").checkpoint()
+    blocks = connected_components(_alike_in_bands(firsts, threshold))
 
     links = _links_in_blocks(texts, blocks.checkpoint(), width, threshold)
     groups = connected_components(links).select(F.col("id").alias("first"), "component")
@@ -167,13 +213,31 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")))
 
 
+def _alike_in_bands(firsts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of representatives that share a band and that their sketches allow to be linked."""
+    banded = firsts.select(F.col("first").alias("id"), F.explode("sample.bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1") \
+        .select("band", F.ceil(F.col("n") / BUCKET_DOCUMENTS).alias("parts"))
+    placed = _meeting(banded.join(shared, "band"), "band")
+    rows = (placed.join(firsts.select(F.col("first").alias("id"), "size", "sample.sketch"), "id")
+            .select(F.xxhash64("band", "x", "y").alias("bucket"), "id", "size", "sketch"))
+    return rows.repartition("bucket").sortWithinPartitions("bucket") \
+        .mapInArrow(lambda batches: search_buckets(batches, threshold), "a long, b long")
+
+
+def _meeting(rows: DataFrame, group: str) -> DataFrame:
+    """``id`` and ``group`` once for every other of the group's ``parts`` that the row's own part meets, as ``x``, ``y``."""
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return (rows.select("id", group, part.alias("part"), other.alias("other"))
+            .select("id", group, F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")))
+
+
 def _links_in_blocks(texts: DataFrame, blocks: DataFrame, width: int, threshold: float) -> DataFrame:
     """Links between the documents of each block, as columns ``a`` and ``b``."""
     parts = (blocks.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("parts")))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    placed = (blocks.join(parts, "component").select("id", "component", part.alias("part"), other.alias("other"))
-              .select("id", "component", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")))
+    placed = _meeting(blocks.join(parts, "component"), "component")
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sets = [], []
         for batch in batches:

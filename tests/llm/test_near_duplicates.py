@@ -54,12 +54,25 @@ def copies_with_edits(seed: int) -> dict[int, str | None]:
 @pytest.mark.parametrize("width, threshold, block", [(3, 0.85, 3000), (5, 0.8, 3000), (3, 0.85, 5)])
 def test_groups_equal_those_of_all_pairs(documents, monkeypatch, width, threshold, block):
     monkeypatch.setattr(nd, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(nd, "BUCKET_DOCUMENTS", block)
     texts = copies_with_edits(seed=width)
     rows = nd.near_duplicates(documents(*texts.items()), width=width, threshold=threshold).collect()
     assert {r.id: r.component for r in rows} == groups_by_all_pairs(texts, width, round(100 * threshold))
     assert {r.id: r.n_shingles for r in rows} == {k: len(shingle_set(t, width)) for k, t in texts.items()}
 
 
+def test_texts_that_share_half_their_words_form_no_block(documents, monkeypatch):
+    draw, blocks = random.Random(5), []
+    common = [f"w{draw.random()}" for _ in range(100)]
+    texts = {k: " ".join(common + [f"own{k}x{n}" for n in range(100 if k else 5)]) for k in range(300)}
+    texts[301] = texts[0] + " more"
+    search = nd._links_in_blocks
+    monkeypatch.setattr(nd, "_links_in_blocks", lambda texts, found, *more: blocks.append(found) or search(texts, found, *more))
+    groups = {r.id: r.component for r in nd.near_duplicates(documents(*texts.items())).collect()}
+    assert groups == {k: k for k in texts} | {301: 0}
+    assert sorted(r.id for r in blocks[0].collect()) == [0, 301]
+
+
 def test_missing_and_repeated_ids_and_columns_of_the_same_names(documents):
     rows = documents((None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (2, "a b c d e f"), (9, None))
     rows = rows.withColumn("component", F.lit("x")).withColumn("id", F.lit(0)).withColumn("size", F.lit(1))
