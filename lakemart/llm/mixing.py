@@ -3,15 +3,18 @@
 Each document should be copied a fractional number of times. Pivotal rounding settles
 two documents at a time: it moves words from one to the other, in either direction with
 the probability that keeps both expectations, until one of them has a whole number of
-copies. The words taken from a source so never leave its target by more than the one
-document left at the end. Documents are first paired within many small groups; what each
-leaves over goes up a tree of groups until one document per source remains.
+copies. The words taken from a source so stay as they were, but for one document left at
+the end, mostly a large one. It is rounded, and smaller documents make up for the difference.
+
+Large documents are settled first, so that all others can make up for what these leave.
+The others are paired within many small groups; what each leaves over goes up a tree of
+groups until one group per source remains.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +69,19 @@ def round_pairs(copies: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.
     return copies
 
 
+def round_all(copies: np.ndarray, sizes: np.ndarray, draws: np.ndarray, most: int) -> np.ndarray:
+    """Settle all documents. What the last one leaves is made up for by the others, larger ones first."""
+    whole = round_pairs(copies, sizes, draws)
+    whole = np.floor(whole) + (draws < whole % 1)
+    missing = float(copies @ sizes - whole @ sizes)
+    for k in np.argsort(-sizes, kind="stable"):
+        step = math.copysign(1, missing)
+        if 0 <= whole[k] + step <= most and abs(missing - step * sizes[k]) < abs(missing):
+            whole[k] += step
+            missing -= step * sizes[k]
+    return whole
+
+
 def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
                 weights: Sequence[int] = (5, 2, 1), share: float = 1.5, most_copies: int = 2, seed: int = 0) -> DataFrame:
     """How often the mix takes each document.
@@ -81,32 +97,37 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
                              F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
     targets = source_targets(sizes, weights, share, most_copies).checkpoint()
     same = F.col("s.source").eqNullSafe(F.col("t.source"))
-    wanted = (sizes.alias("s").join(targets.alias("t"), same)
-              .select("id", "s.source", "size", (F.col("target") / F.col("source_size")).alias("copies")))
-    wanted = wanted.withColumn("copies", F.when(F.col("size") > 0, F.col("copies")).otherwise(0.0))
-
-    def settle(rows: pa.Table) -> pa.Table:
-        ids = rows["id"].fill_null(0).to_numpy()
-        order = np.lexsort((ids, -rows["size"].to_numpy()))  # like sizes meet, and the smallest document is left over
-        rows = rows.take(order)
-        draws = mix(ids[order].view(np.uint64) + np.arange(len(ids), dtype=np.uint64), seed=9 + seed) / 2.0**64
-        copies = round_pairs(rows["copies"].to_numpy(), rows["size"].to_numpy(), draws)
-        return rows.select(["id", "source", "size"]).append_column("copies", pa.array(copies))
+    wanted = sizes.alias("s").join(targets.alias("t"), same).select("id", "s.source", "size", "source_size", "target")
+
+    def settle(last: bool) -> Callable[[pa.Table], pa.Table]:
+        def run(rows: pa.Table) -> pa.Table:
+            ids = rows["id"].fill_null(0).to_numpy()
+            order = np.lexsort((ids, -rows["size"].to_numpy()))  # like sizes meet
+            rows = rows.take(order)
+            draws = mix(ids[order].view(np.uint64) + np.arange(len(ids), dtype=np.uint64), seed=9 + seed) / 2.0**64
+            copies, words = rows["copies"].to_numpy(), rows["size"].to_numpy()
+            copies = round_all(copies, words, draws, most_copies) if last else round_pairs(copies, words, draws)
+            return rows.select(["id", "source", "size"]).append_column("copies", pa.array(copies))
+        return run
 
     schema = "id long, source string, size long, copies double"
+    # A source has fewer than GROUP documents that hold more than one GROUP-th of its words.
+    large = F.col("size") * GROUP > F.col("source_size")
+    settled = (wanted.where(large).withColumn("copies", F.col("target") / F.col("source_size"))
+               .groupBy("source").applyInArrow(settle(last=True), schema).checkpoint())
+    taken = settled.groupBy(F.col("source").alias("of")).agg(F.sum("size").alias("large"), F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    rest = F.greatest(F.lit(0.0), F.col("target") - F.coalesce("taken", F.lit(0.0))) / (F.col("source_size") - F.coalesce("large", F.lit(0)))
+    left = wanted.where(~large).join(taken, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "id", "source", "size", F.when(F.col("size") > 0, F.least(F.lit(float(most_copies)), rest)).otherwise(0.0).alias("copies"))
     groups = max(1, math.ceil(sizes.count() / GROUP))
-    left, settled = wanted, None
     while True:
         place = F.pmod(F.xxhash64("id", "size", F.lit(seed)), F.lit(groups))
         step = (left.withColumn("place", place).groupBy("source", "place")
-                .applyInArrow(settle, schema).checkpoint())
+                .applyInArrow(settle(last=groups == 1), schema).checkpoint())
         whole = F.col("copies") == F.floor("copies")
-        settled = step.where(whole) if settled is None else settled.union(step.where(whole))
-        left = step.where(~whole)
+        settled, left = settled.union(step.where(whole)), step.where(~whole)
         if groups == 1:
             break
         groups = math.ceil(groups / GROUP)
-    chance = F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(2**20)) / 2**20
-    last = left.withColumn("copies", F.floor("copies") + F.when(chance < F.col("copies") % 1, 1).otherwise(0))
-    return (settled.union(last).alias("s").join(targets.alias("t"), same)
+    return (settled.alias("s").join(targets.alias("t"), same)
             .select("id", "s.source", "size", "source_size", "target", F.col("copies").cast("long").alias("copies")))

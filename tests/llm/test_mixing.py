@@ -44,6 +44,14 @@ def test_taken_words_meet_reshared_targets(documents, monkeypatch):
     assert {r.id: r.copies for r in again} == {r.id: r.copies for r in found}
 
 
+@pytest.mark.parametrize("group", [64, 2048])
+def test_small_documents_make_up_for_one_far_larger_than_the_rest(documents, monkeypatch, group):
+    monkeypatch.setattr(mixing, "GROUP", group)
+    rows = [(k, "w " * (3000 if k == 0 else 3 + k % 5)) for k in range(1000)]
+    found = mixing.mix_sources(documents(*rows), share=1.25).collect()
+    assert abs(sum(r.copies * r.size for r in found) - found[0].target) <= 3
+
+
 def test_rounding_is_fair(documents):
     """Over many seeds a document is copied as often as its source's target asks."""
     import numpy as np
