@@ -17,34 +17,46 @@ from lakemart.session import run_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language to the predicted one; drop documents in no language."""
-    found = docs.withColumn("lang", predict_language(docs, train(docs))["lang"])
+    """Set each document's language to the predicted one; drop documents in no language.
+
+    Those are the null texts and the ones without a letter. Where no document names its
+    language there is nothing to learn from, and all documents stay as they are.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs
+    found = docs.withColumn("lang", predict_language(docs, model)["lang"])
     return found.where(F.col("lang") != UNKNOWN)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that many documents repeat; drop documents of which nothing stays."""
+    """Cut lines that many documents repeat; drop documents of which nothing but white space stays, null texts too."""
     kept = drop_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates.
 
-    A row that repeats both id and text of another goes too, also where ids are missing.
+    Rows are told apart by id and text together, so a text stays though its id also has a copied
+    one. Of rows that agree in both one stays, also where ids are missing. Null and blank
+    texts are copies of none.
     """
-    groups = near_duplicates(docs)
-    copies = groups.where("id != component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    copies = near_duplicates(docs.select(row.alias("doc_id"), "text")).where("id != component").select(F.col("id").alias("__row"))
+    return docs.withColumn("__row", row).join(copies, "__row", "left_anti").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage. Null texts hold none."""
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many copies of each document the training mix takes, documents left out not listed."""
+    """How many copies of each document the training mix takes, documents left out not listed.
+
+    A null source is a source of its own.
+    """
     return mix_sources(docs).where("copies > 0").withColumnRenamed("id", "doc_id")
 
 

@@ -2,8 +2,9 @@
 
 Spaced seeds hash a run of words with some positions left out, so a replaced word at
 such a position goes unseen. The three masks below are chosen so that of any 13 words in
-a row with at most two of them replaced, at least one mask hits. Around every hit the
-words of document and benchmark item are compared one by one.
+a row with at most two of them replaced, at least one mask hits. Shorter items are searched
+as a whole; those of 8 words or more by either half, so that one word may be replaced. Around
+every hit the words of document and benchmark item are compared one by one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from lakemart.llm.textbytes import BASE, byte_blocks, mix, word_hashes
 MASKS = ((0, 1, 2, 6, 7, 9, 10), (0, 1, 2, 3, 7, 8, 9), (0, 1, 3, 4, 5, 6, 7))
 PASSAGE_WORDS = 13
 REPLACED = 2
-SHORTEST_ITEM = 8
+HALVED_ITEM = 8
+SHORTEST_ITEM = 4
 BLOCK_TEXT = 16 << 20
 FILTER_BITS = 24
 MATCH = "array<struct<item:long, first_word:long, n_words:long, n_equal:long>>"
@@ -50,12 +52,15 @@ class Passages:
         self.rows = np.concatenate([[0], np.cumsum(sizes)])
         self.all = np.concatenate([*self.words, np.zeros(0, np.uint64)])
         short = sorted({int(n) for n in sizes if SHORTEST_ITEM <= n < PASSAGE_WORDS})
-        self.masks = [*MASKS, *(tuple(range(n)) for n in short)]
+        parts = [(n, part) for n in short for part in ([(0, n // 2), (n // 2, n)] if n >= HALVED_ITEM else [(0, n)])]
+        self.masks = [*MASKS, *(tuple(range(b - a)) for _, (a, b) in parts)]
         found = [seeds(self.all, self.rows, mask) for mask in self.masks]
         hashes, places = (np.concatenate(x) for x in zip(*found))
         size = np.repeat(sizes, sizes)[places]
-        whole = np.repeat([0] * len(MASKS) + short, [len(h) for h, _ in found])
-        fits = np.where(whole == 0, size >= PASSAGE_WORDS, size == whole)  # a short item counts only as a whole
+        of = lambda *each: np.repeat(each, [len(h) for h, _ in found])
+        whole, start = of(*[0] * len(MASKS), *(n for n, _ in parts)), of(*[0] * len(MASKS), *(a for _, (a, _) in parts))
+        within = places - self.rows[:-1][np.repeat(np.arange(len(sizes)), sizes)[places]]
+        fits = np.where(whole == 0, size >= PASSAGE_WORDS, (size == whole) & (within == start))
         order = np.argsort(hashes[fits], kind="stable")
         self.hashes, self.places = hashes[fits][order], places[fits][order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
@@ -90,7 +95,8 @@ class Passages:
         equal = document[start:end] == item[start - shift:end - shift]
         width = min(PASSAGE_WORDS, len(item))
         sums = np.concatenate([[0], np.cumsum(equal)])
-        near = np.flatnonzero(sums[width:] - sums[:-width] >= width - (REPLACED if width == PASSAGE_WORDS else 0))
+        replaced = REPLACED if width == PASSAGE_WORDS else int(width >= HALVED_ITEM)
+        near = np.flatnonzero(sums[width:] - sums[:-width] >= width - replaced)
         if not len(near):
             return None
         runs = np.split(near, np.flatnonzero(np.diff(near) > width) + 1)
@@ -105,8 +111,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text_column: str =
 
     A passage is a stretch of the text in which any 13 words in a row agree with the item
     but for at most two replaced words; words are split at ASCII white space and compared
-    with A-Z lower-cased. An item of 8 to 12 words must occur whole; shorter ones are
-    everyday phrases and match nothing. ``passages`` lists ``item``, ``first_word``,
+    with A-Z lower-cased. An item of 8 to 12 words must occur whole but for one replaced word,
+    one of 4 to 7 words exactly; shorter ones are everyday phrases and match nothing. ``passages`` lists ``item``, ``first_word``,
     ``n_words`` and ``n_equal`` of each item's longest passage, and is empty for a null or
     clean text. It replaces a column of that name.
 

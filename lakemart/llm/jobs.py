@@ -49,9 +49,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes of every document that lie in a repeated 400-byte string, and a digest of the others."""
+    """Bytes of every document that lie in a repeated 400-byte string, a digest of the others, and the text they leave.
+
+    In ``text``, what is left of a character that was cut reads as a replacement character.
+    """
     kept = substring_dedup.remove_repeats(_table(spark, folder, "documents"))
-    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,32 @@ def test_passages_are_placed(documents, benchmark):
         [(1, 30, 40, 40), (6, 30, 40, 40)], [(1, 30, 15, 15), (6, 30, 15, 15)], [(3, 0, 9, 9)], [], [], [], [], []]
 
 
+def plain_search(text: str, items: dict[int, str]) -> set[int]:
+    """Items of which the text holds a stretch with few enough replaced words, by trying every place."""
+    held, own = set(), text.lower().split()
+    for item, sought in items.items():
+        sought = sought.lower().split()
+        width = min(len(sought), 13)
+        allowed = 2 if width == 13 else 1 if width >= 8 else 0
+        places = [(i, j) for i in range(len(own) - width + 1) for j in range(len(sought) - width + 1)]
+        if width >= 4 and any(sum(a != b for a, b in zip(own[i:i + width], sought[j:j + width])) <= allowed for i, j in places):
+            held.add(item)
+    return held
+
+
+def test_matches_a_search_of_every_place(spark, documents):
+    draw = random.Random(8)
+    items = {k: " ".join(words(100 + k, n)) for k, n in enumerate([3, 4, 5, 7, 8, 9, 12, 13, 14, 30])}
+    texts = []
+    for k in range(150):
+        passage = items[k % 10].split()
+        for at in draw.sample(range(len(passage)), min(len(passage), draw.randint(0, 3))):
+            passage[at] = "other"
+        texts.append(" ".join([*words(k, draw.randint(0, 9)), *passage, *words(k + 500, 5)]))
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert [{p[0] for p in row} for row in found(documents, table, *texts)] == [plain_search(text, items) for text in texts]
+
+
 def test_every_pair_of_replaced_words_is_tolerated(documents, benchmark):
     texts = []
     for a in range(13):
