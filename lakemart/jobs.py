@@ -12,14 +12,14 @@ cut-offs, the customer of the sales listing) are module constants.
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakemart import tables
 from lakemart.functions import money
 from lakemart.functions.hashing import with_row_hash
-from lakemart.operators import audit, history, merge, metrics, model, quality, serving
+from lakemart.operators import audit, books, history, merge, metrics, model, persons, quality, returns, serving, stock
 from lakemart.operators.dedup import latest_per_key
 from lakemart.plans import gold as gold_plan
 from lakemart.plans import ingest as ingest_plan
@@ -42,6 +42,7 @@ PER_ORDER_RANGE = ("2024-01-01", "2024-03-31")        # per-order KPI date range
 LISTED_CUSTOMER = "CUST-0000000001"                   # customer of the sales listing
 PAGE, PAGE_SIZE = 3, 50
 TOP_N = 10
+FORECAST_FROM = date(2024, 10, 1)                      # first month of the demand forecast
 BATCH_ID = "9000000001"
 
 LOG = logging.getLogger(__name__)
@@ -125,6 +126,16 @@ def order_extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def repair_order_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed extract with the source's corrected rows in place of unreadable ones; rows nothing
+    replaces go to quarantine."""
+    loaded, unread = extract.repair_extract(_extract(spark, folder), tables.landed(spark, folder, "extract_resend"))
+    quarantine, typed = lake_folder(spark, "quarantine"), lake_folder(spark, "silver")
+    tables.replace(spark, unread, f"{quarantine}/order_extract")
+    tables.replace(spark, loaded, f"{typed}/order_extract")
+    return tables.read(spark, f"{typed}/order_extract")
+
+
 def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Valid extract rows mapped to the nine fact columns with their stored revenue."""
     return extract.conform_orders(_extract(spark, folder))
@@ -142,6 +153,12 @@ def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
     return serving.enrich_orders(_extract(spark, folder), customers, products)
 
 
+def profile_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the landed deliveries month by month: nulls, different and new values."""
+    names = ("order_feed", "customer_feed", "product_catalog", "return_feed", "stock_levels")
+    return audit.profile_months({name: tables.landed(spark, folder, name) for name in names})
+
+
 # ---------------------------------------------------------------- silver
 
 def dedup_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,6 +448,44 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.products_bought_together(_silver(spark, folder))
 
 
+def settle_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and refund accepted for each return. Returns not accepted in full, and daily revenue after
+    refunds, are stored as tables of their own."""
+    fact = _served_fact(spark, folder)
+    claims = latest_per_key(tables.landed(spark, folder, "return_feed").where("return_id IS NOT NULL"), ["return_id"])
+    gold = lake_folder(spark, "gold")
+    tables.replace(spark, returns.settle_returns(claims, fact), f"{gold}/returns")
+    settled = tables.read(spark, f"{gold}/returns")
+    tables.replace(spark, returns.refused_returns(settled), f"{gold}/refused_returns")
+    tables.replace(spark, returns.revenue_after_refunds(fact, settled), f"{gold}/revenue_after_refunds")
+    return settled.drop("returned_on")
+
+
+def reconcile_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock count beside what the count before, receipts and sales leave."""
+    counts = latest_per_key(tables.landed(spark, folder, "stock_levels"), ["location_id", "product_id", "counted_on"])
+    return stock.reconcile_stock(counts, _fact(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each product expected in the last quarter of 2024, beside those sold."""
+    return stock.demand_forecast(_fact(spark, folder), FORECAST_FROM)
+
+
+def close_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The books of every closed month: revenue by month of sale, later corrections in the month they land."""
+    return books.close_books(spark, books.month_bookings(_orders(spark, folder)), lake_folder(spark, "gold") + "/month_books")
+
+
+def merge_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind every customer account; daily buyers counted by person are stored beside it."""
+    gold = lake_folder(spark, "gold")
+    tables.replace(spark, persons.customer_persons(tables.landed(spark, folder, "customer_contacts")), f"{gold}/customer_persons")
+    found = tables.read(spark, f"{gold}/customer_persons")
+    tables.replace(spark, persons.daily_buyers(_fact(spark, folder), found), f"{gold}/daily_buyers")
+    return found
+
+
 def approx_unique_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per day and over the whole period."""
     return metrics.approx_unique_customers_daily(_fact(spark, folder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lakemart.functions.calendar import utc_date
@@ -39,3 +41,25 @@ def late_arrival_report(feed: DataFrame, lateness_days: int = 7) -> DataFrame:
     per_date = lines.where(F.col("date").isNotNull()).groupBy("date").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
     return per_date.withColumn("late_share", F.col("late_lines").cast("double") / F.col("lines").cast("double"))
+
+
+def profile_months(deliveries: dict[str, DataFrame], landed: str = "_ingestion_timestamp") -> DataFrame:
+    """Per table, column and month of landing: rows, nulls, different values, and values never seen before.
+
+    Audit columns, whose names start with an underscore, are left out. Rows without a landing time
+    form the earliest month, which is null. All counts are exact: equal values of a month are
+    combined before they are compared with earlier months.
+    """
+    def profile(name: str, table: DataFrame) -> DataFrame:
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                    for c in table.columns if not c.startswith("_")])).alias("cell")
+        values = table.select(F.trunc(utc_date(landed), "month").alias("landed_month"), cells) \
+            .groupBy("landed_month", "cell.column_name", "cell.value").agg(F.count("*").alias("n"))
+        earlier = F.row_number().over(Window.partitionBy("column_name", "value").orderBy(F.col("landed_month").asc_nulls_first())) > 1
+        known = F.col("value").isNotNull()
+        return values.withColumn("earlier", earlier).groupBy("column_name", "landed_month").agg(
+            F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_values"), F.count_if(known & ~F.col("earlier")).alias("new_values")) \
+            .select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionAll, [profile(name, table) for name, table in deliveries.items()])

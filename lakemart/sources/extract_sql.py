@@ -54,3 +54,15 @@ SELECT date_key, count(DISTINCT transaction_id) AS total_transactions, count(DIS
        END, 0) AS avg_order_value,
        round(sum(gross_revenue - net_revenue), 2) AS total_discounts
 FROM o WHERE date_key IS NOT NULL GROUP BY date_key ORDER BY date_key DESC"""
+
+_TYPES = dict(zip(_COLS, ["INTEGER", "DECIMAL(14,2)", "DECIMAL(5,4)", "DECIMAL(14,2)", "DECIMAL(14,2)", "DECIMAL(14,2)"]))
+_READABLE = f"({_ALL_VALID} AND " + " AND ".join(f"{_num(c, t)} IS NOT NULL" for c, t in _TYPES.items()) + ")"
+_TYPED = "order_id, order_date, ship_date, ship_mode, customer_id, product_id, " + ", ".join(f"{_num(c, t)} AS {c}" for c, t in _TYPES.items())
+
+REPAIR_ORDER_EXTRACT = f"""
+SELECT {_TYPED}, 'extract' AS origin FROM order_extract WHERE {_READABLE}
+UNION ALL
+SELECT {_TYPED}, 'resend' FROM (
+  SELECT * FROM extract_resend WHERE {_READABLE} AND order_id IN (SELECT order_id FROM order_extract WHERE NOT {_READABLE})
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _ingestion_timestamp DESC,
+    {', '.join(f"{c} DESC NULLS LAST" for c in ['order_date', 'ship_date', 'ship_mode', 'customer_id', 'product_id', *_COLS])}) = 1)"""

@@ -36,7 +36,8 @@ def scratch():
     return tempfile.mkdtemp(prefix="lakemart-test-")
 
 
-TABLES = ["order_feed", "customer_feed", "product_catalog", "order_extract", "ingestion_config"]
+TABLES = ["order_feed", "customer_feed", "product_catalog", "order_extract", "ingestion_config", "return_feed", "stock_levels",
+          "customer_contacts", "extract_resend"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

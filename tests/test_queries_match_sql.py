@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakemart import jobs
-from lakemart.operators import gold_sql, silver_sql
+from lakemart.operators import control_sql, gold_sql, silver_sql
 from lakemart.sources import extract_sql
 from tests.conftest import assert_same, data_dir
 
@@ -71,6 +71,11 @@ CASES = {
     "apply_warehouse_contract": (jobs.apply_warehouse_contract, gold_sql.WAREHOUSE_VIOLATIONS, False),
     "cohort_retention": (jobs.cohort_retention, gold_sql.COHORT_RETENTION, False),
     "products_bought_together": (jobs.products_bought_together, gold_sql.PRODUCTS_BOUGHT_TOGETHER, False),
+    "repair_order_extract": (jobs.repair_order_extract, extract_sql.REPAIR_ORDER_EXTRACT, False),
+    "profile_deliveries": (jobs.profile_deliveries, control_sql.PROFILE_DELIVERIES, False),
+    "settle_returns": (jobs.settle_returns, control_sql.SETTLE_RETURNS, False),
+    "reconcile_stock": (jobs.reconcile_stock, control_sql.RECONCILE_STOCK, False),
+    "close_months": (jobs.close_months, control_sql.CLOSE_MONTHS, False),
     "kpi_booking_differences": (jobs.kpi_booking_differences, gold_sql.KPI_BOOKING_DIFFERENCES, False),
 }
 
