@@ -39,16 +39,17 @@ def syncmers(text: Column | str) -> Column:
         places = RUN - INNER  # from the first inner run to the last
         is_closed = lambda s: lambda i: F.least(F.get(s, i), F.get(s, i + places)) <= F.array_min(F.slice(s, i + 2, places - 1))
         starts = _let(inner(h), lambda s: F.filter(F.sequence(F.lit(0), F.size(h) - RUN), is_closed(s)))
-        return F.transform(starts, lambda i: F.hash(F.slice(h, i + 1, RUN)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(h, i + 1, RUN)))
 
-    whole = lambda h: F.when(F.size(h) == 0, F.array().cast("array<int>")).otherwise(F.array(F.hash(h)))
-    found = lambda h: F.when(F.size(h) >= RUN, anchors(h)).otherwise(F.array().cast("array<int>"))
+    none = F.array().cast("array<long>")
+    whole = lambda h: F.when(F.size(h) == 0, none).otherwise(F.array(F.xxhash64(h)))
+    found = lambda h: F.when(F.size(h) >= RUN, anchors(h)).otherwise(none)
     return _let(hashes, lambda h: _let(found(h), lambda a: F.when(F.size(a) > 0, a).otherwise(whole(h))))
 
 
 def fingerprint(anchors: Column | str) -> Column:
     """The anchors as text: hexadecimal numbers, separated by blanks."""
-    return F.array_join(F.transform(anchors, lambda a: F.lower(F.hex(a.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))))), " ")
+    return F.array_join(F.transform(anchors, lambda a: F.lower(F.hex(a))), " ")
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

@@ -3,10 +3,38 @@
 from __future__ import annotations
 
 import random
+import struct
+
+import xxhash
 
 from lakemart.llm.fingerprints import INNER, RUN, fingerprint, likeness, syncmers
 
 
+def plain_hash(values: list[int], seed: int = 42) -> int:
+    for value in values:
+        seed = xxhash.xxh64_intdigest(struct.pack("<q", value), seed % 2**64)
+    return seed - 2**64 if seed >= 2**63 else seed
+
+
+def plain_anchors(text: str) -> list[int]:
+    words = [xxhash.xxh64_intdigest(w.encode(), 42) for w in text.split()]
+    words = [w - 2**64 if w >= 2**63 else w for w in words]
+    anchors = []
+    for k in range(len(words) - RUN + 1):
+        run = words[k:k + RUN]
+        inner = [plain_hash(run[i:i + INNER]) for i in range(RUN - INNER + 1)]
+        if min(inner) in (inner[0], inner[-1]):
+            anchors.append(plain_hash(run))
+    return anchors or [plain_hash(words)] * bool(words)
+
+
+def test_anchors_equal_a_plain_search(documents):
+    draw = random.Random(6)
+    texts = {k: " ".join(f"é{draw.randint(0, 9)}" for _ in range(n)) for k, n in enumerate([0, 1, 7, 8, 9, 30, 200])}
+    found = {r.doc_id: r.a for r in documents(*texts.items()).select("doc_id", syncmers("text").alias("a")).collect()}
+    assert found == {k: plain_anchors(text) for k, text in texts.items()}
+
+
 def test_anchors_depend_on_their_own_words_only(documents):
     draw = random.Random(3)
     words = lambda n: [f"w{draw.randint(0, 99)}" for _ in range(n)]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lakemart.llm.language_id import predict_language, train
+from lakemart.llm.language_id import BUCKETS, predict_language, train
 
 SYLLABLES = {"aa": ["tion", "the", "ing", "er"], "bb": ["sch", "ung", "ß", "ein"], "cc": ["ção", "ль", "да", "не"]}
 
@@ -44,3 +46,18 @@ def test_large_languages_are_sampled(documents):
     assert full.languages == part.languages
     rows = documents(*sample(3, 100))
     assert rows.where(predict_language(rows, part)["lang"] == F.col("lang")).count() >= 95
+
+
+def test_predictions_equal_counting_character_runs(documents):
+    draw = random.Random(4)
+    alphabets = {"x": "abcdeé ", "y": "defghé ", "z": "ghiaéß "}
+    text = lambda lang, n: "".join(draw.choices(alphabets[lang], k=n))
+    runs = lambda t: [t.lower()[k:k + n] for n in (1, 2, 3) for k in range(len(t) - n + 1)]
+    learned = [(k, text(lang, 120), lang) for k, lang in enumerate("xyz" * 5)]
+    asked = [(k, text(draw.choice("xyz"), draw.randint(4, 40)) + "e") for k in range(200)]
+    counts = {lang: Counter(run for _, t, own in learned if own == lang for run in runs(t)) for lang in "xyz"}
+    share = lambda lang, run: math.log((counts[lang][run] + 0.5) / (sum(counts[lang].values()) + 0.5 * BUCKETS))
+    expected = {k: max("xyz", key=lambda lang: sum(share(lang, run) for run in runs(t))) for k, t in asked}
+    rows = documents(*asked)
+    found = rows.select("doc_id", predict_language(rows, train(documents(*learned)))["lang"].alias("lang")).collect()
+    assert sum(expected[r.doc_id] != r.lang for r in found) <= 2  # different runs rarely share a bucket

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 import pytest
 
-from lakemart.llm.secrets import Novelty, find_secrets, secret_spans
+from lakemart.llm.secrets import Novelty, find_secrets, known_forms, secret_spans
 
 RANDOM = "q7Zp0XvT3mKw9LbR2sYd8NcF5hJg"
 
@@ -21,6 +24,45 @@ def test_spans(text, spans):
     assert secret_spans(text, Novelty()) == spans
 
 
+def plain_end(kind: str, text: str, at: int) -> tuple[int, int] | None:
+    """End of the form that starts at a place, and the length that counts, read character by character."""
+    run = lambda start, allowed: next((k for k in range(start, len(text)) if text[k] not in allowed), len(text))
+    digits, upper = string.digits, string.ascii_uppercase
+    if kind == "hex":
+        end = run(at, digits + "abcdef")
+        return (end, end - at) if end > at else None
+    if kind == "access":
+        end = run(at + 4, upper + digits)
+        return (end, end - at) if text[at:at + 4] == "AKIA" and end > at + 4 else None
+    for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+        if text[at:at + len(name)].lower() != name:
+            continue
+        k = at + len(name)
+        k += text[k:k + 1] in ("'", '"')
+        k = run(k, " ")
+        if text[k:k + 1] not in (":", "="):
+            return None
+        k = run(k + 1, " ")
+        k += text[k:k + 1] in ("'", '"')
+        end = run(k, string.ascii_letters + digits + "+/_.=-")
+        return (end, end - k) if end > k else None
+    return None
+
+
+def test_known_forms_equal_reading_character_by_character():
+    draw = random.Random(2)
+    pieces = ["password", "PASSWD", "secret", "Token", "api_key", "apiKey", "AKIA", "Z9Q7" * 3, "0a1b2c3d" * 4, "ab12", "=", ":", " ", '"', "'", "é", "\n"]
+    for _ in range(3000):
+        text, expected = "".join(draw.choices(pieces, k=draw.randint(1, 14))), []
+        for kind, least in (("assign", 8), ("access", 16), ("hex", 32)):
+            at = 0
+            while at < len(text):
+                if found := plain_end(kind, text, at):
+                    expected += [(kind, at, found[0])] * (found[1] >= least)
+                at = found[0] if found else at + 1
+        assert list(known_forms(text)) == expected, text
+
+
 def test_columns_with_missing_and_long_texts(documents):
     rows = documents((1, None), (2, ""), (3, "x " * 100_000 + "secret=12345678")).orderBy("doc_id")
     assert [[tuple(s) for s in r.found] for r in rows.select(find_secrets("text").alias("found")).collect()] == [[], [], [("assign", 200_000, 200_015)]]
