@@ -33,7 +33,7 @@ def replace_gold(spark: SparkSession, gold_path: str, name: str, table: DataFram
         partition_by = "date_key"
         rows = rows.hint("rebalance", "date_key").sortWithinPartitions("date_key", "customer_id")
     tables.replace(spark, rows, f"{gold_path.rstrip('/')}/{name}", partition_by)
-    return seen.get["rows"]
+    return seen()
 
 
 def has_gold(spark: SparkSession, gold_path: str, name: str) -> bool:

@@ -49,12 +49,12 @@ def run_night(spark: SparkSession, lake: str, run: int, orders: DataFrame, custo
     for name, rows in zip(BRONZE_TABLES, (orders, customers, products)):
         rows, seen = tables.observed_rows(rows)
         rows.write.mode("overwrite").parquet(f"{lake}/bronze/{name}/run={run}")
-        after[f"bronze_{name}"] = before.get(f"bronze_{name}", 0) + seen.get["rows"]
+        after[f"bronze_{name}"] = before.get(f"bronze_{name}", 0) + seen()
 
     def replace_silver(name: str, rows: DataFrame) -> None:
         rows, seen = tables.observed_rows(rows)
         tables.replace(spark, rows, f"{lake}/silver/{name}")
-        after[f"silver_{name}"] = seen.get["rows"]
+        after[f"silver_{name}"] = seen()
 
     landed = {name: spark.read.parquet(f"{lake}/bronze/{name}/run={run}") for name in ("orders", "customers")}
     silver_orders, silver_customers = f"{lake}/silver/orders", f"{lake}/silver/customers"

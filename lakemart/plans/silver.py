@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lakemart import tables
 from lakemart.functions.hashing import with_row_hash
@@ -25,17 +25,14 @@ def build_silver(spark: SparkSession, bronze: DataFrame, target_path: str, keys,
     keys, scd = validate_merge_parameters(keys, scd_type)
     if scd == "2" and as_of is None:
         raise ValueError("a type 2 merge needs as_of")
-    before = Observation("bronze")
-    after = Observation("deduplicated")
-    observed = bronze.observe(before, F.count(F.lit(1)).alias("rows"))
-    deduped = latest_per_key(observed, keys).observe(after, F.count(F.lit(1)).alias("rows"))
+    observed, bronze_rows = tables.observed_rows(bronze)
+    deduped, deduplicated_rows = tables.observed_rows(latest_per_key(observed, keys))
     source = with_row_hash(drop_null_keys(deduped, keys), hash_columns or business_columns(bronze.columns))
     target = tables.read(spark, target_path) if tables.exists(spark, target_path) else None
     if scd == "1":
         merged = scd1_merge(target, source, keys)
     else:
         merged = scd2_merge(target, source, keys, as_of)
-    written = Observation("silver")
-    tables.replace(spark, merged.observe(written, F.count(F.lit(1)).alias("rows")), target_path)
-    return {"bronze_rows": before.get.get("rows"), "deduplicated_rows": after.get.get("rows"),
-            "silver_rows": written.get.get("rows")}
+    merged, silver_rows = tables.observed_rows(merged)
+    tables.replace(spark, merged, target_path)
+    return {"bronze_rows": bronze_rows(), "deduplicated_rows": deduplicated_rows(), "silver_rows": silver_rows()}

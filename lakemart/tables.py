@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -66,10 +69,20 @@ def read(spark: SparkSession, path: str, schema: StructType | None = None) -> Da
     return reader.parquet(f"{path.rstrip('/')}/{version}")
 
 
-def observed_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """``df``, and an observation that holds the number of its ``rows`` once they are written."""
+def observed_rows(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``df``, and a function that gives the number of its rows once they are written.
+
+    Spark drops the observation when it finds an input empty while running; the rows are then counted.
+    """
     seen = Observation()
-    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+    def rows() -> int:
+        try:
+            return seen.get["rows"]
+        except Py4JJavaError:
+            return df.count()
+
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), rows
 
 
 def replace(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> None:

@@ -11,6 +11,8 @@ from lakemart import tables
 from lakemart.operators.changes import apply_changes, table_changes
 from lakemart.operators.metrics import cohort_retention, products_bought_together
 from lakemart.plans import nightly, warehouse, withdrawal
+from lakemart.plans.gold import build_gold
+from lakemart.plans.silver import build_silver
 from lakemart.schemas import CUSTOMER_FEED, FACT_SALES, ORDER_FEED
 from lakemart.streaming import final_days, orders as streams
 
@@ -149,3 +151,12 @@ def test_retention_and_baskets_by_hand(spark):
     lines = spark.createDataFrame([("1", "a"), ("1", "a"), ("1", "B"), ("2", "a"), ("3", "c"), (None, "c"), ("3", None)],
                                   "order_id string, product_id string")
     assert rows(products_bought_together(lines)) == [("B", "a", 1, 1, 2, 1.5)]
+
+
+def test_silver_and_gold_from_nothing(spark, scratch):
+    nothing = spark.createDataFrame([line("T1", 1, 1)], ORDER_FEED).where("quantity > 1")
+    assert set(build_silver(spark, nothing, f"{scratch}/silver", ["transaction_id"]).values()) == {0}
+    customers = spark.createDataFrame([], CUSTOMER_FEED)
+    products = spark.createDataFrame([], "product_id string, product_name string, category string, sub_category string, brand string, _ingestion_timestamp timestamp")
+    counts = build_gold(spark, tables.read(spark, f"{scratch}/silver"), customers, products, f"{scratch}/gold", AS_OF)
+    assert set(counts.values()) == {0}
