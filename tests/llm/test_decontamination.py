@@ -71,8 +71,15 @@ def test_every_pair_of_replaced_words_is_tolerated(documents, benchmark):
     assert [[(p[0], p[3]) for p in row] for row in found(documents, benchmark, *texts)] == [[(2, 11)]] * len(texts)
 
 
-def test_contaminated_documents_go_and_the_others_stay_whole(documents, benchmark, monkeypatch):
-    monkeypatch.setattr(dc, "BLOCK_TEXT", 100)
+def test_a_crowded_filter_changes_nothing(documents, benchmark, monkeypatch):
+    texts = [" ".join(words(1, 20)), " ".join(words(7, 300)), " ".join([*words(8, 300), *words(3, 9)])]
+    expected = [[(1, 0, 20, 20), (6, 0, 20, 20)], [], [(3, 300, 9, 9)]]
+    assert found(documents, benchmark, *texts) == expected
+    monkeypatch.setattr(dc, "FILTER_BITS", 6)
+    assert found(documents, benchmark, *texts) == expected
+
+
+def test_contaminated_documents_go_and_the_others_stay_whole(documents, benchmark):
     rows = documents((1, " ".join(words(1, 20))), (None, " ".join(words(2, 13))), (None, None), (3, "clean"), (3, "clean")).withColumn("passages", F.lit("own"))
     kept = dc.drop_contaminated(rows, benchmark)
     assert kept.columns == rows.columns
