@@ -14,9 +14,10 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "_ingestion_
     point. ``tiebreak`` defaults to the remaining columns in table order, so the
     result never depends on input order or partitioning.
 
-    Written as ``max(struct(order_col, tiebreak...))`` per key: an aggregate, so
-    Spark combines map-side before the shuffle and a hot key (or the null key)
-    is reduced in every task instead of landing whole in one.
+    Written as ``max(struct(order_col, tiebreak...))`` per key. Spark sorts the rows for
+    such a maximum, so they are dealt by key first: they are sorted once, a partition at a
+    time. Few keys repeat within one file, so combining before that would save little and
+    hold whole files in memory.
     """
     if not keys:
         raise ValueError("at least one key column is required")
@@ -24,6 +25,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "_ingestion_
     ranked = [order_col] + [c for c in rest if c != order_col]
     others = [c for c in df.columns if c not in keys and c not in ranked]
     winner = F.max(F.struct(*ranked, *others)).alias("__winner")
-    out = df.groupBy(*keys).agg(winner)
+    out = df.repartition(*keys).groupBy(*keys).agg(winner)
     return out.select(*[F.col(k) for k in keys], *[F.col(f"__winner.{c}").alias(c) for c in ranked + others]) \
         .select(*df.columns)

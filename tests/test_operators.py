@@ -16,7 +16,7 @@ from lakemart.functions.hashing import with_row_hash
 from lakemart.functions.shipping import ship_date
 from lakemart.operators import history, merge, metrics, model, quality, serving
 from lakemart.operators.dedup import latest_per_key
-from lakemart.schemas import CUSTOMER_FEED
+from lakemart.schemas import CUSTOMER_FEED, ORDER_FEED
 from lakemart.sources import extract
 
 T1, T2, T3 = datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2024, 3, 1)
@@ -362,3 +362,11 @@ def test_revenue_asof_matches_brute_force(spark, seed):
     got = {(r.month, r.segment): (r.total_revenue, r.total_transactions)
            for r in history.revenue_by_segment_asof(df, hist).collect()}
     assert got == {k: (v.quantize(Decimal("0.01")), counts[k]) for k, v in expected.items()}
+
+
+@pytest.mark.parametrize("job", [lambda feed: latest_per_key(feed, ["transaction_id"])])
+def test_tasks_hold_one_partition_of_rows_and_never_a_whole_file(spark, job):
+    """Rows are dealt by key before anything sorts or groups them."""
+    feed = spark.createDataFrame([], ORDER_FEED)
+    plan = job(feed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > max(plan.rindex(step) for step in ("Sort", "Aggregate"))
