@@ -13,7 +13,8 @@ def duplicate_delivery_report(feed: DataFrame, key: str = "transaction_id", batc
                               landed: str = "_ingestion_timestamp") -> DataFrame:
     """Per landing batch: rows, distinct and null keys, exact repeats and keys redelivered
     from a batch that landed earlier (batch time = latest landing time of its rows)."""
-    whole = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    # Dealt by key and batch, so that copies meet and no task holds more rows than its partition.
+    whole = feed.repartition(key, batch).groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("__copies"))
     batches = whole.groupBy(batch).agg(
         F.max(landed).alias("batch_time"),
         F.sum("__copies").cast("long").alias("row_count"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakemart.functions import money
 from lakemart.functions.hashing import with_row_hash
 from lakemart.functions.shipping import ship_date
-from lakemart.operators import history, merge, metrics, model, quality, serving
+from lakemart.operators import audit, history, merge, metrics, model, quality, serving
 from lakemart.operators.dedup import latest_per_key
 from lakemart.schemas import CUSTOMER_FEED, ORDER_FEED
 from lakemart.sources import extract
@@ -364,7 +364,7 @@ def test_revenue_asof_matches_brute_force(spark, seed):
     assert got == {k: (v.quantize(Decimal("0.01")), counts[k]) for k, v in expected.items()}
 
 
-@pytest.mark.parametrize("job", [lambda feed: latest_per_key(feed, ["transaction_id"])])
+@pytest.mark.parametrize("job", [lambda feed: latest_per_key(feed, ["transaction_id"]), audit.duplicate_delivery_report])
 def test_tasks_hold_one_partition_of_rows_and_never_a_whole_file(spark, job):
     """Rows are dealt by key before anything sorts or groups them."""
     feed = spark.createDataFrame([], ORDER_FEED)
