@@ -2,8 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
+from lakemart import tables
+
+# Rows take about twelve times their stored size once they are sorted in memory.
+STORED_BYTES_PER_TASK = 16 * 1024 ** 2
+
+
+def deal_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with all rows of a key in one partition, in more partitions than the session's
+    shuffles have when these would grow too large for a task."""
+    needed = math.ceil(tables.stored_bytes(df) / STORED_BYTES_PER_TASK)
+    if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(needed, *keys)
+    return df.repartition(*keys)
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "_ingestion_timestamp",
                    tiebreak: list[str] | None = None) -> DataFrame:
@@ -25,6 +41,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "_ingestion_
     ranked = [order_col] + [c for c in rest if c != order_col]
     others = [c for c in df.columns if c not in keys and c not in ranked]
     winner = F.max(F.struct(*ranked, *others)).alias("__winner")
-    out = df.repartition(*keys).groupBy(*keys).agg(winner)
+    out = deal_by_key(df, keys).groupBy(*keys).agg(winner)
     return out.select(*[F.col(k) for k in keys], *[F.col(f"__winner.{c}").alias(c) for c in ranked + others]) \
         .select(*df.columns)

@@ -25,6 +25,14 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """The size of all files that ``df`` is read from; 0 when it comes from none."""
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name)) for name in df.inputFiles()]
+    return sum(path.getFileSystem(conf).getFileStatus(path).getLen() for path in paths)
+
+
 def _current(spark: SparkSession, path: str) -> str | None:
     """The folder name of the version that readers see, or None when there is no table."""
     jvm = spark.sparkContext._jvm

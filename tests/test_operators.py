@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from datetime import date, datetime
@@ -11,10 +12,11 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from lakemart import tables
 from lakemart.functions import money
 from lakemart.functions.hashing import with_row_hash
 from lakemart.functions.shipping import ship_date
-from lakemart.operators import audit, history, merge, metrics, model, quality, serving
+from lakemart.operators import audit, dedup, history, merge, metrics, model, quality, serving
 from lakemart.operators.dedup import latest_per_key
 from lakemart.schemas import CUSTOMER_FEED, ORDER_FEED
 from lakemart.sources import extract
@@ -370,3 +372,14 @@ def test_tasks_hold_one_partition_of_rows_and_never_a_whole_file(spark, job):
     feed = spark.createDataFrame([], ORDER_FEED)
     plan = job(feed)._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange") > max(plan.rindex(step) for step in ("Sort", "Aggregate"))
+
+
+def test_partitions_of_latest_versions_grow_with_the_stored_rows(spark, scratch, monkeypatch):
+    """A session with few shuffle partitions still sorts a large table in small parts."""
+    rows = [(f"T{k % 300}", k) for k in range(900)]
+    spark.createDataFrame(rows, "transaction_id string, _ingestion_timestamp long").write.parquet(f"{scratch}/a b=1/feed")
+    feed = spark.read.parquet(f"{scratch}/a b=1/feed")
+    monkeypatch.setattr(dedup, "STORED_BYTES_PER_TASK", math.ceil(tables.stored_bytes(feed) / 20))
+    latest = latest_per_key(feed, ["transaction_id"])
+    assert latest.rdd.getNumPartitions() == 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(tuple, latest.collect())) == sorted((f"T{k}", 600 + k) for k in range(300))
