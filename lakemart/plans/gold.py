@@ -14,12 +14,13 @@ GOLD_TABLES = ["dim_date", "dim_customer", "dim_product", "fact_sales", "kpi_dai
 REPORT_VIEWS = ["monthly_revenue", "customer_segments", "product_performance"]
 
 
-def replace_gold(spark: SparkSession, gold_path: str, name: str, table: DataFrame) -> int:
+def replace_gold(spark: SparkSession, gold_path: str, name: str, table: DataFrame, by_date: bool = False) -> int:
     """Replace a gold table, always in the same layout, and return its row count.
 
     * The fact has one partition per ``date_key``, sorted by ``customer_id`` so customer
       filters skip row groups. It is rebalanced on the date, so AQE splits a hot date over
-      several tasks.
+      several tasks. ``by_date`` says that this is not needed: the rows of a date lie together
+      already, as those read from the stored fact do.
     * Daily KPIs are in date order.
 
     Readers see the old table until the new one is complete (see ``tables.replace``).
@@ -31,7 +32,7 @@ def replace_gold(spark: SparkSession, gold_path: str, name: str, table: DataFram
     rows, seen = tables.observed_rows(table)
     if name == "fact_sales":
         partition_by = "date_key"
-        rows = rows.hint("rebalance", "date_key").sortWithinPartitions("date_key", "customer_id")
+        rows = (rows if by_date else rows.hint("rebalance", "date_key")).sortWithinPartitions("date_key", "customer_id")
     tables.replace(spark, rows, f"{gold_path.rstrip('/')}/{name}", partition_by)
     return seen()
 

@@ -99,11 +99,11 @@ def replace(spark: SparkSession, df: DataFrame, path: str, partition_by: str | N
     ``df`` may be computed from the table itself. A write that fails leaves the old version
     in place. The next replacement writes over the version before the current one, so a
     table takes twice its size and a reader has one whole replacement to finish.
-    One writer at a time.
+    One writer at a time. Files are compressed with zstd, since tables are written whole each time.
     """
     current = _current(spark, path)
     version = VERSIONS[1] if current == VERSIONS[0] else VERSIONS[0]
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(f"{path.rstrip('/')}/{version}")

@@ -160,3 +160,14 @@ def test_silver_and_gold_from_nothing(spark, scratch):
     products = spark.createDataFrame([], "product_id string, product_name string, category string, sub_category string, brand string, _ingestion_timestamp timestamp")
     counts = build_gold(spark, tables.read(spark, f"{scratch}/silver"), customers, products, f"{scratch}/gold", AS_OF)
     assert set(counts.values()) == {0}
+
+
+def test_facts_of_untouched_days_are_copied_without_a_shuffle(spark, scratch, monkeypatch):
+    """A withdrawal deals anew only the rows of days that the batch touched."""
+    lines = [line(f"T{k}", k % 9 + 1, 1, batch="B1" if k else "B2") for k in range(40)]
+    withdrawal.build_order_tables(spark, spark.createDataFrame(lines, ORDER_FEED), scratch, AS_OF)
+    stored, whole = {}, withdrawal.replace_gold
+    monkeypatch.setattr(withdrawal, "replace_gold", lambda *args, **more: stored.setdefault(args[2], more) is None or whole(*args, **more))
+    withdrawal.withdraw_batch(spark, scratch, "B2", AS_OF)
+    assert stored["fact_sales"] == {"by_date": True}
+    assert withdrawal.read_gold(spark, f"{scratch}/gold", "fact_sales").count() == 39
