@@ -22,12 +22,12 @@ class ErasureIncomplete(RuntimeError):
     """A table still names an erased customer, or has lost sales."""
 
 
-def store(spark: SparkSession, lake: str, name: str, rows: DataFrame) -> None:
-    """Replace one of the eight tables below ``lake``."""
+def store(spark: SparkSession, lake: str, name: str, rows: DataFrame, as_stored: bool = False) -> None:
+    """Replace one of the eight tables below ``lake``; ``as_stored`` when its rows lie as the stored table's do."""
     folder, table = PATHS[name].split("/")
     path = f"{lake.rstrip('/')}/{folder}"
     if folder == "gold":
-        replace_gold(spark, path, table, rows)
+        replace_gold(spark, path, table, rows, by_date=as_stored)
     else:
         tables.replace(spark, rows, f"{path}/{table}")
 
@@ -40,9 +40,12 @@ def load(spark: SparkSession, lake: str, name: str) -> DataFrame:
 
 
 def to_erase(contacts: DataFrame) -> DataFrame:
-    """The customer ids for which any contact record holds a request for erasure."""
+    """The customer ids for which any contact record holds a request for erasure.
+
+    Marked for broadcast: a short id for each request, so that no table is shuffled to look for them.
+    """
     asked = F.col("erasure_requested_on").isNotNull() & F.col("customer_id").isNotNull() & (F.col("customer_id") != ERASED)
-    return contacts.where(asked).select("customer_id").distinct()
+    return F.broadcast(contacts.where(asked).select("customer_id").distinct())
 
 
 def mask_customers(sales: DataFrame, erased: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def mask_customers(sales: DataFrame, erased: DataFrame) -> DataFrame:
     A ``_row_hash`` is worked out anew for these, so that the next merge sees them unchanged.
     """
     found = F.col("__erased").isNotNull()
-    marked = sales.join(erased.select("customer_id", F.lit(True).alias("__erased")), "customer_id", "left")
+    marked = sales.join(F.broadcast(erased.select("customer_id", F.lit(True).alias("__erased"))), "customer_id", "left")
     masked = marked.withColumn("customer_id", F.when(found, ERASED).otherwise(F.col("customer_id")))
     if "_row_hash" in sales.columns:
         fresh = row_hash(business_columns(sales.columns))
@@ -61,10 +64,8 @@ def mask_customers(sales: DataFrame, erased: DataFrame) -> DataFrame:
 
 def _rows_and_named(table: DataFrame, erased: DataFrame) -> tuple[int, int]:
     """Rows of the table, and those that name an erased customer; only the ids are read."""
-    per_customer = table.groupBy("customer_id").count()
-    named = per_customer.join(erased.select("customer_id", F.lit(True).alias("__erased")), "customer_id", "left")
-    total = named.agg(F.sum("count"), F.sum(F.when(F.col("__erased"), F.col("count")))).first()
-    return total[0] or 0, total[1] or 0
+    named = table.select("customer_id").join(F.broadcast(erased.select("customer_id", F.lit(True).alias("__erased"))), "customer_id", "left")
+    return tuple(named.agg(F.count(F.lit(1)), F.count("__erased")).first())
 
 
 def erase_customers(spark: SparkSession, lake: str) -> DataFrame:
@@ -84,10 +85,11 @@ def erase_customers(spark: SparkSession, lake: str) -> DataFrame:
         table = load(spark, lake, name)
         before, named = _rows_and_named(table, erased)
         is_sales = name in SALES_TABLES
-        store(spark, lake, name, mask_customers(table, erased) if is_sales else table.join(erased, "customer_id", "left_anti").select(*table.columns))
+        kept = mask_customers(table, erased) if is_sales else table.join(erased, "customer_id", "left_anti").select(*table.columns)
+        store(spark, lake, name, kept, True)
         after, left = _rows_and_named(load(spark, lake, name), erased)
         if left or after != before - (0 if is_sales else named):
             raise ErasureIncomplete(f"{name}: {left} rows name an erased customer; {after} rows of {before} are left")
-        store(spark, lake, name, load(spark, lake, name))
+        store(spark, lake, name, load(spark, lake, name), True)
         report.append((name, before, named if is_sales else 0, 0 if is_sales else named))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_masked bigint, rows_removed bigint")

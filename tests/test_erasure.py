@@ -94,3 +94,13 @@ def test_a_table_that_still_names_someone_fails(spark, scratch, monkeypatch):
 def test_empty_tables(spark, scratch):
     build(spark, scratch, sales=[], contacts=[])
     assert [r.rows_before for r in erasure.erase_customers(spark, scratch).collect()] == [0, 0, 0, 0, 4, 4, 4, 0]
+
+
+def test_sales_are_masked_without_a_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        erased = erasure.to_erase(spark.createDataFrame(CONTACTS, "customer_id string, erasure_requested_on date"))
+        plan = erasure.mask_customers(spark.createDataFrame(SALES, ORDER_FEED), erased)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
