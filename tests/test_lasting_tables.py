@@ -6,8 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemart import tables
+from lakemart.functions.hashing import with_row_hash
 from lakemart.operators.changes import apply_changes, table_changes
 from lakemart.operators.metrics import cohort_retention, products_bought_together
 from lakemart.plans import nightly, warehouse, withdrawal
@@ -171,3 +173,9 @@ def test_facts_of_untouched_days_are_copied_without_a_shuffle(spark, scratch, mo
     withdrawal.withdraw_batch(spark, scratch, "B2", AS_OF)
     assert stored["fact_sales"] == {"by_date": True}
     assert withdrawal.read_gold(spark, f"{scratch}/gold", "fact_sales").count() == 39
+
+
+def test_a_merge_works_out_hashes_after_it_has_found_the_latest_lines(spark):
+    orders = spark.createDataFrame([line("T1", 1, 1), line("T2", 1, 1)], ORDER_FEED)
+    stored = with_row_hash(orders).withColumn("_row_hash", F.lit("not read"))
+    assert rows(streams.merge_latest(stored, orders.limit(0))) == rows(with_row_hash(orders))
