@@ -63,6 +63,14 @@ def test_an_article_keeps_what_other_pages_have_too(spark):
     assert {r.page_id: r.text for r in found} == {k: f"The same first sentence.\nText {k}\nThe same last sentence." for k in range(4)}
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    """A page's own headline above its article stays, what the site puts there goes."""
+    page = lambda own: f"<p>Site</p><h1>Headline {own}</h1><article><p>Same sentence.<p>{own}</article><p>Imprint</p>"
+    rows = [(k, f"http://a.example/{k}", page(f"Text {k}")) for k in range(4)] + [(9, None, page("no address"))]
+    found = extract_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"Headline Text {k}\nSame sentence.\nText {k}" for k in range(4)} | {9: "Same sentence.\nno address"}
+
+
 @pytest.mark.parametrize("section", [4, 7, 100])
 def test_pages_are_compared_within_the_whole_site(spark, monkeypatch, section):
     """However the site is cut: alone in a folder, between equal pages, or in two versions."""
