@@ -12,13 +12,16 @@ from lakemart import tables
 STORED_BYTES_PER_TASK = 16 * 1024 ** 2
 
 
-def deal_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """``df`` with all rows of a key in one partition, in more partitions than the session's
-    shuffles have when these would grow too large for a task."""
+def partitions_needed(df: DataFrame) -> int | None:
+    """The number of partitions for sorting ``df``, when those of the session's shuffles would grow too large for a task."""
     needed = math.ceil(tables.stored_bytes(df) / STORED_BYTES_PER_TASK)
-    if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartition(needed, *keys)
-    return df.repartition(*keys)
+    return needed if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def deal_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with all rows of a key in one partition, none of which grows with the table."""
+    needed = partitions_needed(df)
+    return df.repartition(needed, *keys) if needed else df.repartition(*keys)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "_ingestion_timestamp",

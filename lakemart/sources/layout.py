@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lakemart import tables
+from lakemart.operators.dedup import partitions_needed
 
 ROWS_PER_FILE = 1_000_000
 BUCKET_BITS = 6   # a Z-order column is cut into at most 2 ** 6 buckets
@@ -19,8 +20,10 @@ def cluster_by(df: DataFrame, column: str, files: int | None = None, tiebreak: l
     bounds come from Spark's distributed sample, not from the driver. The
     ``tiebreak`` columns (for example the key) extend the range key so one
     very frequent value can still be cut over several files. Without
-    ``files`` the shuffle partition count applies and AQE merges small ranges.
+    ``files`` the shuffle partition count applies and AQE merges small ranges; a table too
+    large for that many tasks is cut into more.
     """
+    files = files or partitions_needed(df)
     keys = [F.col(column).asc_nulls_first()] + [F.col(c) for c in (tiebreak or [])]
     ranged = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
     return ranged.sortWithinPartitions(*keys)

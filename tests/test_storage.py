@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart import jobs, tables
-from lakemart.operators import metrics, model
+from lakemart.operators import dedup, metrics, model
 from lakemart.sources import layout, readers, writers
 from tests.conftest import data_dir, duckdb_rows
 from lakemart.operators import gold_sql
@@ -232,3 +232,10 @@ def test_gold_job_tables_and_views(spark, scratch):
                                 read_gold(spark, f"{scratch}/gold", "dim_product")), jobs.star_join(spark, folder))
     kpi = read_gold(spark, f"{scratch}/gold", "kpi_daily_summary")
     assert kpi.count() == counts["kpi_daily_summary"]
+
+
+def test_a_large_table_is_clustered_in_more_ranges(spark, scratch, monkeypatch):
+    spark.range(4000).selectExpr("id", "id % 50 AS day").write.parquet(f"{scratch}/rows")
+    stored = spark.read.parquet(f"{scratch}/rows")
+    monkeypatch.setattr(dedup, "STORED_BYTES_PER_TASK", tables.stored_bytes(stored) / 20)
+    assert layout.cluster_by(stored, "day", tiebreak=["id"]).rdd.getNumPartitions() == 20
