@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemart import jobs, tables
 from lakemart.operators import dedup, metrics, model
+from lakemart.plans import ingest
 from lakemart.sources import layout, readers, writers
 from tests.conftest import data_dir, duckdb_rows
 from lakemart.operators import gold_sql
@@ -239,3 +240,10 @@ def test_a_large_table_is_clustered_in_more_ranges(spark, scratch, monkeypatch):
     stored = spark.read.parquet(f"{scratch}/rows")
     monkeypatch.setattr(dedup, "STORED_BYTES_PER_TASK", tables.stored_bytes(stored) / 20)
     assert layout.cluster_by(stored, "day", tiebreak=["id"]).rdd.getNumPartitions() == 20
+
+
+def test_landing_a_file_counts_its_rows(spark, scratch):
+    spark.range(7).write.option("header", True).csv(f"{scratch}/landing")
+    for _ in range(2):
+        assert ingest.ingest_file(spark, f"{scratch}/landing", "csv", f"{scratch}/bronze", datetime(2024, 1, 1), "1") == 7
+    assert writers.read_evolving(spark, f"{scratch}/bronze").count() == 14
